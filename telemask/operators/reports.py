@@ -88,7 +88,7 @@ def devices_by_location_observed(a: DataFrame) -> tuple[DataFrame, Observation]:
     The count is an :class:`Observation` on the scan below the aggregate, so it
     costs no extra pass; it is filled in once an action runs the report.
     """
-    obs = Observation("rows_processed")
+    obs = Observation()
     observed = a.observe(obs, F.count(F.lit(1)).alias("rows"))
     return devices_by_location(observed), obs
 
@@ -201,3 +201,54 @@ def owner_activity_summary(readings: DataFrame, owners: DataFrame) -> DataFrame:
     return per_user.join(tiers, "userId", "left").select(
         "userId", "devices", "readings", "first_seen", "last_seen", "tier")
 
+
+
+REPORT_NAMES = ("battery-level", "device-connectivity", "devices-by-location",
+                "devices-by-type", "user-active-devices")
+
+
+def fleet_report_aggregate(a: DataFrame) -> DataFrame:
+    """All five fleet reports in one aggregate over grouping sets.
+
+    One scan of the anonymized table and one shuffle compute the groups of
+    every report (owner, connectivity, location, type); ``gid`` tells the
+    grouping sets apart, so a real null key stays its own group. The result
+    holds one row per group of any report, which is small next to the input.
+    """
+    active = F.col("status") == ACTIVE
+    keys = ["userId", "connectivity", "location", "sensorType"]
+    return (a.groupingSets([[k] for k in keys], *keys).agg(
+        F.grouping_id().alias("gid"),
+        F.count("id").alias("ids"),
+        F.count_if(active).alias("active_rows"),
+        F.count(F.when(active, F.col("id"))).alias("active_ids"),
+        F.count_if(F.col("connectivity") == ONLINE).alias("online_rows"),
+        F.count("batteryLevel").alias("battery_rows"),
+        F.avg("batteryLevel").alias("avgBatteryLevel"),
+        F.min("batteryLevel").alias("minBatteryLevel"),
+        F.max("batteryLevel").alias("maxBatteryLevel")))
+
+
+def reports_from_aggregate(agg: DataFrame) -> dict[str, DataFrame]:
+    """Split :func:`fleet_report_aggregate` into the five sorted reports."""
+    # grouping_id bits follow the column order (userId is the highest bit);
+    # the grouped column has bit 0, the others bit 1.
+    gid = {"userId": 0b0111, "connectivity": 0b1011, "location": 0b1101, "sensorType": 0b1110}
+
+    def of(key: str) -> DataFrame:
+        return agg.filter(F.col("gid") == gid[key])
+
+    return {
+        "battery-level": _sorted(of("userId").filter(F.col("battery_rows") > 0).select(
+            "userId", "avgBatteryLevel", "minBatteryLevel", "maxBatteryLevel"), "userId"),
+        "device-connectivity": _sorted(of("connectivity").select(
+            "connectivity", F.col("ids").alias("deviceCount")), "connectivity"),
+        "devices-by-location": _sorted(of("location").select(
+            "location", F.col("ids").alias("totalDevices"), F.col("active_rows").alias("activeDevices"),
+            F.col("online_rows").alias("onlineDevices")), "location"),
+        "devices-by-type": _sorted(of("sensorType").select(
+            "sensorType", F.col("ids").alias("totalDevices"), F.col("active_rows").alias("activeDevices")),
+            "sensorType"),
+        "user-active-devices": _sorted(of("userId").filter(F.col("active_rows") > 0).select(
+            "userId", F.col("active_ids").alias("activeDevices")), "userId"),
+    }

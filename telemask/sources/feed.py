@@ -18,6 +18,8 @@ Rules, in the order rejects report them:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,7 +139,13 @@ def judge(df: DataFrame, cells: dict[str, Column], measurement: Column, complete
     out = [F.col(c) for c in keep]
     for c in READING_COLUMNS:
         out.append(um.alias(c) if c == "unitModel" else F.col(c))
-    return checked.select(*out, "numbers_ok", "unit_model_ok", reason.alias("reason"))
+    judged = checked.select(*out, "numbers_ok", "unit_model_ok", reason.alias("reason"))
+    # Record accepted and rejected counts as a run metric. The metric node also
+    # keeps later filters on ``reason`` above the computed columns, so Catalyst
+    # does not inline the JSON parsing into those filters a second time.
+    return judged.observe(f"feed_outcomes_{uuid.uuid4().hex[:12]}",
+                          F.count(F.lit(1)).alias("records"),
+                          F.count_if(F.col("reason").isNotNull()).alias("rejected"))
 
 
 def measurement_from_text(c: Column) -> Column:
