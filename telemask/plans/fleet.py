@@ -286,3 +286,5 @@ f AS (SELECT id, count(*) AS n, count(DISTINCT lastUpdated) AS nt,
         avg(batteryLevel) AS ym, avg(lastUpdated::DOUBLE / 86400000) AS xm, max(lastUpdated::DOUBLE / 86400000) AS xmax
       FROM p GROUP BY id)
 SELECT id, n, slope AS slope_per_day, ym + slope * (xmax - xm) AS level_now FROM f WHERE nt >= 2"""
+
+STREAM_DEDUP_READINGS_SQL = f"SELECT {FLAT_READING_SQL} FROM (SELECT DISTINCT * FROM sensor_readings) r"
