@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from telemask.functions import privacy as P
 from telemask.operators.enrich import bounded_broadcast
+from telemask.session import shared_dir
 
 # Mapping tables (one row per quasi-identifier cell) up to this many rows are
 # broadcast when joined back to the readings.
@@ -47,6 +48,7 @@ def generalization_levels(cells: DataFrame, k: int, levels: int = 4) -> DataFram
     settled cell: l0, sensorType, level, location (the generalized value).
     Cells never settled are absent (suppressed).
     """
+    shared_dir(cells.sparkSession)  # checkpoints below go to the shared folder
     unsettled = cells
     settled = None
     for level in range(levels):

@@ -8,6 +8,7 @@ the loss of any one of them. It is read from the session and never guessed.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,10 +37,20 @@ def build_session(master: str = "local[*]", app_name: str = "telemask",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session settings."""
+    """The cluster's shared checkpoint folder, from the session settings.
+
+    A single-machine session (``local`` master) without the setting gets a
+    fresh folder of its own, registered as its checkpoint folder; on a
+    cluster the setting is required, since a machine-local folder would not
+    be visible to other executors.
+    """
     d = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="telemask-checkpoints-")
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir() or d
     if not d:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; jobs that write intermediate tables need a shared folder")

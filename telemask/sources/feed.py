@@ -29,9 +29,18 @@ from telemask.schema import BRANCHES, COLUMN_DEFAULTS, READING_COLUMNS
 CELL_COLUMNS = READING_COLUMNS
 LONG_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-_LEAF_TYPES = {"double": _NUMERIC, "bigint": _INTEGRAL, "boolean": r"^BOOLEAN$", "string": r"^STRING$"}
+# JSON value types a leaf accepts, as VARIANT type names (decimals also match
+# by prefix): doubles take any number, timestamps an integer.
+_INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_LEAF_TYPES = {"double": _INTEGRAL + ("FLOAT", "DOUBLE"), "bigint": _INTEGRAL,
+               "boolean": ("BOOLEAN",), "string": ("STRING",)}
+
+
+def _has_json_type(t: Column, simple: str) -> Column:
+    ok = t.isin(*_LEAF_TYPES[simple])
+    if simple == "double":
+        ok = ok | t.startswith("DECIMAL")
+    return ok
 
 
 def unquote(c: Column) -> Column:
@@ -123,7 +132,7 @@ def judge(df: DataFrame, cells: dict[str, Column], measurement: Column, complete
         for leaf, dtype, default in lv:
             simple = dtype.simpleString()
             x = F.variant_get(m, f"$.{leaf}", "variant")
-            ok = ok & (x.isNull() | F.coalesce(_json_type(x).rlike(_LEAF_TYPES[simple]), F.lit(False)))
+            ok = ok & (x.isNull() | F.coalesce(_has_json_type(_json_type(x), simple), F.lit(False)))
             leaf_cols[leaf] = F.coalesce(F.try_variant_get(m, f"$.{leaf}", simple), F.lit(default).cast(simple))
         leaves[name] = leaf_cols
         branch_ok = F.when(st == tag, ok).otherwise(branch_ok)
