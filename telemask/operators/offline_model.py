@@ -11,13 +11,13 @@ projection.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemask.schema import SENSOR_TYPES
+
 HOLDOUT_MS = 259_200_000  # three days
 SMOOTHING = 20.0
 
@@ -35,19 +35,30 @@ def _rates(train: DataFrame, key: str, prior: Column, name: str) -> DataFrame:
 def _features(df: DataFrame, device_rates: DataFrame, model_rates: DataFrame, prior: Column) -> DataFrame:
     b = F.col("batteryLevel")
     valid = b.isNotNull() & ~F.isnan(b)
+    types = [F.coalesce(F.col("sensorType") == t, F.lit(False)).cast("double").alias(f"type_{t}")
+             for t in SENSOR_TYPES]
     return (df.join(device_rates, "id", "left").join(model_rates, "model", "left")
-            .select("id", "lastUpdated", "label", F.coalesce("sensorType", F.lit("?")).alias("sensorType"),
+            .select("id", "lastUpdated", "label",
                     F.when(valid, b / 100.0).otherwise(F.lit(0.5)).alias("battery"),
                     (~valid).cast("double").alias("battery_missing"),
                     F.when(valid & (b < 10), 1.0).otherwise(0.0).alias("battery_low"),
-                    F.floor(F.pmod(F.col("lastUpdated"), F.lit(86_400_000)) / 3_600_000).cast("double").alias("hour"),
+                    (F.floor(F.pmod(F.col("lastUpdated"), F.lit(86_400_000)) / 3_600_000) / 23.0).alias("hour"),
                     F.coalesce("device_rate", prior).alias("device_rate"),
-                    F.coalesce("model_rate", prior).alias("model_rate")))
+                    F.coalesce("model_rate", prior).alias("model_rate"), *types))
+
+
+FEATURES = ["battery", "battery_missing", "battery_low", "hour", "device_rate", "model_rate"] + [
+    f"type_{t}" for t in SENSOR_TYPES]
 
 
 def offline_risk(readings: DataFrame, holdout_ms: int = HOLDOUT_MS) -> DataFrame:
     """Train on readings older than ``holdout_ms`` before the newest reading
-    and score the rest: id, lastUpdated, label, p_offline."""
+    and score the rest: id, lastUpdated, label, p_offline.
+
+    Scoring applies the fitted weights as a built-in expression (a logistic
+    of a weighted sum), so it runs in generated code without a UDF and
+    without shipping the model object to tasks.
+    """
     base = readings.select("id", "lastUpdated", "model", "sensorType", "batteryLevel",
                            offline_label().alias("label"))
     newest = base.select(F.max("lastUpdated")).scalar()
@@ -57,24 +68,14 @@ def offline_risk(readings: DataFrame, holdout_ms: int = HOLDOUT_MS) -> DataFrame
     prior = train.select(F.avg(F.col("label").cast("double"))).scalar()
     device_rates = _rates(train, "id", prior, "device_rate")
     model_rates = _rates(train, "model", prior, "model_rate")
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="sensorType", outputCol="type_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["battery", "battery_missing", "battery_low", "hour", "device_rate",
-                                   "model_rate", "type_vec"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=50, regParam=0.001),
-    ])
-    train_f = _features(train, device_rates, model_rates, prior).withColumn("label_d", F.col("label").cast("double"))
-    model = pipeline.fit(train_f)
-    scored = model.transform(_features(held, device_rates, model_rates, prior))
-    return scored.select("id", "lastUpdated", "label",
-                         vector_to_array(F.col("probability"))[1].alias("p_offline"))
-
-
-def roc_auc(scored: DataFrame) -> float:
-    """Area under the ROC curve of ``p_offline`` against ``label``, computed
-    by Spark ML's distributed evaluator."""
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    ev = BinaryClassificationEvaluator(rawPredictionCol="p_offline", labelCol="label_d",
-                                       metricName="areaUnderROC", numBins=0)
-    return ev.evaluate(scored.withColumn("label_d", F.col("label").cast("double")))
+    train_f = (VectorAssembler(inputCols=FEATURES, outputCol="features")
+               .transform(_features(train, device_rates, model_rates, prior))
+               .select("features", F.col("label").cast("double").alias("label_d")))
+    lr = LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=50, regParam=0.001)
+    fitted = lr.fit(train_f)
+    weights = fitted.coefficients.toArray().tolist()
+    margin = F.lit(float(fitted.intercept))
+    for name, w in zip(FEATURES, weights):
+        margin = margin + F.col(name) * F.lit(float(w))
+    scored = _features(held, device_rates, model_rates, prior)
+    return scored.select("id", "lastUpdated", "label", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("p_offline"))

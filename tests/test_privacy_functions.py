@@ -107,3 +107,11 @@ def test_policy_table_drives_rules(spark):
     assert out.location == "1 A St, B, C" and out.lastUpdated == 1736121600000
     with pytest.raises(ValueError):
         A.Rule("id", "rot13")
+
+
+def test_records_take_defaults(spark):
+    from telemask.sources.records import readings_from_records
+    df = readings_from_records(spark, [{"id": "sensor-1", "unitModel": {"Humidity": {"value": 45.2, "unit": "%"}}}])
+    r = df.first()
+    assert (r.status, r.connectivity, r.lastUpdated, r.batteryLevel) == ("active", "online", 0, None)
+    assert r.unitModel.Humidity.value == 45.2 and r.unitModel.Motion is None

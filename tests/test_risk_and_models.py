@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from telemask.operators import risk as K
-from telemask.operators.offline_model import offline_risk, roc_auc
+from telemask.operators.offline_model import offline_risk
 from telemask.plans import analytics
 
 
@@ -88,4 +88,10 @@ def test_offline_model_beats_chance_on_held_out_rows(spark, data_root):
     scored = offline_risk(raw)
     newest = raw.agg(F.max("lastUpdated")).first()[0]
     assert scored.count() == raw.filter(F.col("lastUpdated") >= newest - 259_200_000).count()
-    assert roc_auc(scored) >= 0.65
+    pdf = scored.select("label", "p_offline").toPandas()
+    ranks = pdf["p_offline"].rank(method="average")
+    pos = pdf["label"].astype(bool)
+    n_pos, n_neg = int(pos.sum()), int((~pos).sum())
+    auc = (ranks[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
+    assert auc >= 0.65
+    assert pdf["p_offline"].between(0, 1).all()
