@@ -43,7 +43,7 @@ class Rule:
             raise ValueError(f"unknown technique {self.technique!r} for {self.path}")
 
 
-# The reading policy of the original batch and streaming jobs: hash the three
+# The default reading policy of the batch and streaming jobs: hash the three
 # identifiers, redact the manufacturer, mask the house number, truncate the
 # three top-level times to the hour and add noise of half-width 0.5 to the
 # two air-quality levels and the temperature value.

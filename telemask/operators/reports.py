@@ -6,7 +6,7 @@ device or owner is collapsed to one row per task before the shuffle. Counts
 are ``long`` and battery statistics ``double``. Reports sort by their key
 ascending, nulls first, only after aggregating.
 
-"Devices" in the original report names means device *reports*: rows with a
+"Devices" in the report column names means device *reports*: rows with a
 non-null id, not distinct devices. Status and connectivity compare exactly
 (case and spaces matter; null never matches).
 """

@@ -40,12 +40,16 @@ def write_report_suite(spark: SparkSession, anonymized_path: str, out_dir: str)
     """
     a = spark.read.parquet(anonymized_path).select(*REPORT_COLUMNS)
     agg = R.fleet_report_aggregate(a).persist(StorageLevel.MEMORY_AND_DISK)
-    counts: dict[str, int] = {}
     try:
-        for name, report in R.reports_from_aggregate(agg).items():
-            path = f"{out_dir}/{name}"
-            write_overwrite(report, path)
-            counts[name] = spark.read.parquet(path).count()
+        reports = R.reports_from_aggregate(agg)
+        for name, report in reports.items():
+            write_overwrite(report, f"{out_dir}/{name}")
+        # Group counts of all five reports in one pass over the cached aggregate.
+        counted = None
+        for name, report in reports.items():
+            c = report.groupBy().count().select(F.lit(name).alias("report"), "count")
+            counted = c if counted is None else counted.unionByName(c)
+        counts = {r["report"]: int(r["count"]) for r in counted.collect()}
     finally:
         agg.unpersist()
     return counts

@@ -2,8 +2,8 @@
 
 Every value is drawn from a keyed hash of (seed, row, field), so the rows are
 the same for the same arguments on any cluster size or partitioning, and the
-generator scales with ``spark.range``. Value ranges and null rates follow the
-original generator script: air quality CO2 390-410 and VOC 0.1-0.3, humidity
+generator scales with ``spark.range``. Value ranges and null rates are those
+of the reading feed's test generator: air quality CO2 390-410 and VOC 0.1-0.3, humidity
 40-70, light 800-2000 lumens, temperature 15-30 C, battery null 30% of the
 time, manufacturer null 25%, firmware null 30%.
 """
