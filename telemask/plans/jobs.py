@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from telemask.functions.unit_model import flatten_readings
 from telemask.operators import anonymize as A
 from telemask.operators import reports as R
-from telemask.plans.privacy import readings
+from telemask.plans.privacy import readings_for_row_work as readings
 from telemask.plans.sql_common import MASKED_LOCATION_SQL
 from telemask.schema import READING_COLUMNS
 from telemask.session import scratch_path

@@ -16,7 +16,7 @@ from telemask.operators.enrich import enrich_readings
 from telemask.plans.sql_common import FLAT_READING_SQL, MASKED_LOCATION_SQL
 from telemask.schema import NOISED_PATHS
 from telemask.session import scratch_path
-from telemask.sources.tables import read_table, write_overwrite
+from telemask.sources.tables import read_table, spread, write_overwrite
 
 TEST_SECRET = "fleet-secret"
 SCALED_AMPLITUDES = {
@@ -30,6 +30,12 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sensor_readings")
 
 
+def readings_for_row_work(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings for queries whose cost is per row (hashing, noise, encoding):
+    a small table is spread over all task slots first (see ``spread``)."""
+    return spread(readings(spark, base_dir))
+
+
 def anonymized(spark: SparkSession, base_dir: str) -> DataFrame:
     """All readings under the default policy (nested union kept)."""
     return A.anonymize_readings(readings(spark, base_dir))
@@ -38,12 +44,13 @@ def anonymized(spark: SparkSession, base_dir: str) -> DataFrame:
 def anonymize_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every reading under the default policy: hashed ids, redacted
     manufacturer, masked location, hour-truncated times, noised measurements."""
-    return flatten_readings(anonymized(spark, base_dir))
+    return flatten_readings(A.anonymize_readings(readings_for_row_work(spark, base_dir)))
 
 
 def pseudonymize_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Device, serial and owner ids replaced by unsalted SHA-256 hex digests."""
-    return readings(spark, base_dir).select(*[P.pseudonymize(c).alias(c) for c in ("id", "serialNumber", "userId")])
+    return readings_for_row_work(spark, base_dir).select(
+        *[P.pseudonymize(c).alias(c) for c in ("id", "serialNumber", "userId")])
 
 
 def redact_manufacturer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,18 +109,18 @@ def anonymize_unit_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyed_noise_anonymize(spark: SparkSession, base_dir: str, secret: str = TEST_SECRET) -> DataFrame:
     """The default policy with noise drawn from a secret and the raw reading,
     so reruns and repartitioning give identical output."""
-    return flatten_readings(A.anonymize_readings(readings(spark, base_dir), secret=secret))
+    return flatten_readings(A.anonymize_readings(readings_for_row_work(spark, base_dir), secret=secret))
 
 
 def salted_pseudonymize(spark: SparkSession, base_dir: str, salt: str = TEST_SECRET) -> DataFrame:
     """Device, serial and owner ids hashed with a secret salt."""
-    return A.salted_ids(readings(spark, base_dir), salt).select("id", "serialNumber", "userId")
+    return A.salted_ids(readings_for_row_work(spark, base_dir), salt).select("id", "serialNumber", "userId")
 
 
 def policy_anonymize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings anonymized by the enabled sensor_readings rules of the policy table."""
     rules = A.rules_from_table(read_table(spark, base_dir, "masking_policy"), "sensor_readings")
-    return flatten_readings(A.apply_policy(readings(spark, base_dir), rules))
+    return flatten_readings(A.apply_policy(readings_for_row_work(spark, base_dir), rules))
 
 
 def anonymize_owners(spark: SparkSession, base_dir: str) -> DataFrame:

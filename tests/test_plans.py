@@ -8,12 +8,22 @@ def plan(df) -> str:
 
 
 def test_anonymization_is_one_projection_without_python_or_shuffle(spark, small_dir):
-    p = plan(privacy.anonymize_readings(spark, small_dir))
+    from telemask.operators.anonymize import anonymize_readings
+    p = plan(anonymize_readings(spark.read.parquet(f"{small_dir}/sensor_readings.parquet")))
     assert "Exchange" not in p
     assert "Python" not in p and "ArrowEval" not in p
     assert "sha2" in p and "rand(" in p
 
 
+def test_spread_only_splits_small_inputs(spark, small_dir):
+    from telemask.sources.tables import spread
+    small = spark.read.parquet(f"{small_dir}/sensor_readings.parquet")
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide = small.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
+    assert "Exchange" in plan(privacy.anonymize_readings(spark, small_dir))
+
+
 def test_reports_prune_columns_and_push_filters(spark, small_dir):
     p = plan(fleet.user_active_devices(spark, small_dir))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,active)]" in p
