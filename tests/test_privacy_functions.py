@@ -115,3 +115,30 @@ def test_records_take_defaults(spark):
     r = df.first()
     assert (r.status, r.connectivity, r.lastUpdated, r.batteryLevel) == ("active", "online", 0, None)
     assert r.unitModel.Humidity.value == 45.2 and r.unitModel.Motion is None
+
+
+def test_noise_queries_on_the_table(spark, data_root):
+    import os
+    from telemask.plans import privacy
+    d = os.path.join(data_root, "sf0.01")
+    n = privacy.add_noise(spark, d).withColumn("e", F.col("noised") - F.col("raw")).filter(~F.isnan("e"))
+    s = n.agg(F.count(F.lit(1)).alias("n"), F.avg("e").alias("m"), F.min("e").alias("lo"), F.max("e").alias("hi")).first()
+    assert s.n >= 10000 and abs(s.m) < 0.01 and -0.5 <= s.lo and s.hi < 0.5
+    deciles = n.groupBy(F.floor((F.col("e") + 0.5) * 10).alias("k")).count().collect()
+    assert len(deciles) == 10 and all(abs(r["count"] / s.n - 0.1) <= 0.01 for r in deciles)
+    sc = privacy.scaled_noise(spark, d).withColumn("u", (F.col("noised") - F.col("raw")) / F.col("amplitude"))
+    for r in sc.filter(~F.isnan("u")).groupBy("field").agg(F.avg("u").alias("m"), F.max(F.abs("u")).alias("x")).collect():
+        assert abs(r.m) < 0.05 and r.x <= 1.0
+
+
+def test_partitioned_write_reads_back_by_day_and_type(spark, small_dir, tmp_path):
+    from telemask.plans import privacy
+    out = str(tmp_path / "by-day")
+    back = privacy.partitioned_anonymized_write(spark, small_dir, out_path=out)
+    raw = spark.read.parquet(f"{small_dir}/sensor_readings.parquet")
+    assert back.count() == raw.count()
+    days = {p.name for p in (tmp_path / "by-day").iterdir() if p.name.startswith("day=")}
+    assert days == {f"day={r.day}" for r in back.select("day").distinct().collect()}
+    bad = back.filter(F.col("day") != F.date_format(F.from_unixtime(F.col("lastUpdated") / 1000, "yyyy-MM-dd HH:mm:ss"),
+                                                    "yyyy-MM-dd"))
+    assert bad.count() == 0

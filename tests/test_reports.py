@@ -94,3 +94,28 @@ def test_report_suite_equals_single_reports(spark):
               "user-active-devices": R.user_active_devices(a)}
     for name, df in single.items():
         assert [tuple(r) for r in split[name].collect()] == [tuple(r) for r in df.collect()], name
+
+
+def test_approximate_aggregates_stay_within_their_bounds(spark, data_root):
+    import os
+    from pyspark.sql import functions as F
+    from telemask.plans import fleet
+    d = os.path.join(data_root, "sf0.01")
+    approx = fleet.approx_distinct_devices_by_location(spark, d)
+    exact = fleet.distinct_devices_by_location(spark, d)
+    j = approx.alias("a").join(exact.alias("e"), F.col("a.location").eqNullSafe(F.col("e.location")), "full_outer")
+    rows = j.select("a.approx_devices", "e.devices", "a.readings", F.col("e.readings").alias("er")).collect()
+    assert len(rows) == exact.count()
+    for r in rows:
+        bound = 1 if r.devices < 20 else 0.05 * r.devices
+        assert abs(r.approx_devices - r.devices) <= bound and r.readings == r.er
+    q = fleet.battery_quantiles_by_type(spark, d).collect()
+    raw = spark.read.parquet(f"{d}/sensor_readings.parquet").filter(
+        F.col("batteryLevel").isNotNull() & ~F.isnan("batteryLevel"))
+    for r in q:
+        vals = sorted(x.batteryLevel for x in raw.filter(F.col("sensorType").eqNullSafe(r.sensorType)).collect())
+        assert len(vals) == r.n
+        for p, target in ((r.p50, 0.5), (r.p90, 0.9)):
+            lo = vals.index(p) + 1
+            hi = len(vals) - vals[::-1].index(p)
+            assert lo - 0.01 * r.n - 1 <= target * r.n <= hi + 0.01 * r.n + 1
