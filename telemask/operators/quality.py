@@ -71,3 +71,17 @@ def model_range_check(readings: DataFrame, models: DataFrame) -> DataFrame:
               .when(usable & (v > F.col("range_max")), F.lit("above_range")))
     return (joined.select("id", "lastUpdated", "model", "value", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+def normalized_email(c: Column) -> Column:
+    """An e-mail address without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
+def duplicate_owner_profiles(owners: DataFrame) -> DataFrame:
+    """People registered more than once: normalized e-mail addresses shared by
+    at least two owner ids, with the count and the smallest id."""
+    return (owners.filter(F.col("email").isNotNull())
+            .groupBy(normalized_email(F.col("email")).alias("email_norm"))
+            .agg(F.count_distinct("user_id").alias("owners"), F.min("user_id").alias("first_user_id"))
+            .filter(F.col("owners") >= 2))

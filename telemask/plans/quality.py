@@ -72,3 +72,14 @@ SELECT * FROM (
       WHEN v.value IS NOT NULL AND NOT isnan(v.value) AND v.value > m.range_max THEN 'above_range' END AS reason
   FROM v LEFT JOIN device_models m ON m.model = v.model)
 WHERE reason IS NOT NULL"""
+
+
+def duplicate_owner_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owner profiles sharing one normalized e-mail address."""
+    return Q.duplicate_owner_profiles(read_table(spark, base_dir, "owners"))
+
+
+DUPLICATE_OWNER_PROFILES_SQL = r"""
+SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_norm, count(DISTINCT user_id) AS owners,
+  min(user_id) AS first_user_id
+FROM owners WHERE email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT user_id) >= 2"""

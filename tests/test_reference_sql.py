@@ -47,6 +47,7 @@ CASES = [
     (messages.redelivered_messages, messages.REDELIVERED_MESSAGES_SQL),
     (quality.validate_readings, quality.VALIDATE_READINGS_SQL),
     (quality.model_range_check, quality.MODEL_RANGE_CHECK_SQL),
+    (quality.duplicate_owner_profiles, quality.DUPLICATE_OWNER_PROFILES_SQL),
     (jobs.report_suite, jobs.REPORT_GROUP_COUNTS_SQL),
     (risk.k_anonymity_report, risk.K_ANONYMITY_REPORT_SQL),
     (risk.k_anonymity_generalize, risk.K_ANONYMITY_GENERALIZE_SQL),
