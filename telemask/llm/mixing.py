@@ -145,7 +145,7 @@ def plan_mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] =
                     if len(hit):
                         block = permuted(k * share.blocks + start[own][hit] // BLOCK_WORDS, n)
                         shard = np.searchsorted(share.until, block, "right")
-                        place = key[own][hit] ^ (k * 0x5851F42D4C957F2D)
+                        place = key[own][hit] ^ np.int64(k * 0x5851F42D4C957F2D % 2**63)
                         for i, *t in zip(own[hit].tolist(), words[hit].tolist(), shard.tolist(), place.tolist()):
                             takes[i].append(dict(zip(("words", "shard", "place"), t)))
             yield pa.RecordBatch.from_arrays(
