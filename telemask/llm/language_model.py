@@ -24,27 +24,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemask.llm.packing import by_bucket, column, in_groups, joined, packed_table
+from telemask.llm.packing import by_bucket, column, in_groups, in_order, joined, long, packed_table, short
 from telemask.llm.text import BASE, mix, pieces, words
 from telemask.sources.tables import read_table
 
 ORDER = 3
 BACKOFF = 0.4
-KEY = np.uint64(2**48 - 1)
-
-
-def pack_keys(keys: np.ndarray) -> bytes:
-    return np.ascontiguousarray(keys).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def unpack_keys(packed: pa.ChunkedArray) -> np.ndarray:
-    short = joined(packed, np.uint8).reshape(-1, 6)
-    keys = np.zeros((len(short), 8), np.uint8)
-    keys[:, :6] = short
-    return keys.view(np.uint64).ravel()
+KEY_BYTES = 6
 
 
 def grams(hashes: np.ndarray, at: np.ndarray, order: int) -> list[np.ndarray]:
@@ -57,35 +47,41 @@ def grams(hashes: np.ndarray, at: np.ndarray, order: int) -> list[np.ndarray]:
     return out
 
 
-def per_document(keys: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (n-gram, document) pairs: n-gram, document, count; and each word's pair."""
-    order = np.lexsort((row, keys))
-    new = np.concatenate([[True], (keys[order][1:] != keys[order][:-1]) | (row[order][1:] != row[order][:-1])])[: len(order)]
-    begins, pair = np.flatnonzero(new), np.zeros(len(keys), np.int64)
-    pair[order] = np.cumsum(new) - 1
-    return keys[order][begins], row[order][begins], np.diff(np.append(begins, len(order))), pair
-
-
 class Known:
-    """Counts in other documents of the n-grams of a group's words, from the answers so far."""
+    """The n-grams of a group's documents, and their counts in other documents as far as tasks have answered."""
 
-    def __init__(self, texts: pa.Array, answers: pa.Table, order: int):
+    def __init__(self, texts: pa.Array, answers: pa.Table, order: int, parts: int):
         hashes, self.at = words(texts)
         self.row = np.repeat(np.arange(len(texts)), np.diff(self.at))
-        self.grams, self.counts = grams(hashes, self.at, order), []
-        size = [len(x) // 6 for x in answers["keys"].to_pylist()]
-        level, keys = np.repeat(answers["level"].to_numpy(), size), unpack_keys(answers["keys"])
-        totals = joined(answers["totals"], np.uint32)
-        for n in range(order):
-            mine = np.flatnonzero(level == n)
-            mine = mine[np.argsort(keys[mine])]
-            if not len(mine):
+        self.counts: list[np.ndarray] = []
+        levels = set(answers["level"].to_pylist())
+        for n, gram in enumerate(grams(hashes, self.at, order)):
+            worth = gram != 0
+            if n:  # both shorter ones must be known
+                worth &= (self.counts[-1] > 0) & (self.before(self.counts[-1]) > 0)
+            where = np.flatnonzero(worth)
+            # Sorted by n-gram and document: one number holds 48 bits of the hash and the document's place.
+            both = (gram[where] << np.uint64(16)) | self.row[where].astype(np.uint64)
+            order_ = np.argsort(both)
+            both = both[order_]
+            pair = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]])[: len(both)])
+            own = np.diff(np.append(pair, len(both)))
+            key = both[pair] >> np.uint64(16)
+            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
+            self.keys, self.docs = key[first], np.diff(np.append(first, len(key)))
+            self.own = np.add.reduceat(own, first) if len(first) else first
+            self.order, self.buckets = by_bucket(self.keys >> np.uint64(20), parts)
+            if n not in levels:
+                if len(first):
+                    break
                 self.counts.append(np.zeros(len(hashes), np.int64))
                 continue
-            key, _, own, pair = per_document(self.grams[n] & KEY, self.row)
-            found = np.searchsorted(keys[mine], key).clip(max=len(mine) - 1)
-            others = np.where(keys[mine][found] == key, totals[mine][found].astype(np.int64) - own, 0)
-            self.counts.append(np.where(self.grams[n] != 0, others[pair].clip(min=0), 0))
+            totals = np.zeros(len(first), np.int64)
+            totals[self.order] = in_order(answers.filter(pc.equal(answers["level"], n)), "totals", np.uint32)
+            others = (np.repeat(totals, self.docs) - own).clip(min=0)
+            counts = np.zeros(len(hashes), np.int64)
+            counts[where[order_]] = np.repeat(others, own)
+            self.counts.append(counts)
 
     def before(self, values: np.ndarray) -> np.ndarray:
         """The values of the word before each word, 0 at the start of a text."""
@@ -108,32 +104,32 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     grouped, n_parts = in_groups(docs)
     total = count_words(docs)
     sent_rows = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "counts", "shared"))])
-    answer_kind = "part int, level int, keys binary, totals binary"
+    answer_rows = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("level", pa.int32()), ("totals", pa.binary())])
+    answer_kind = "part int, bucket int, level int, totals binary"
 
     def send(level: int):
         def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-            known = Known(column(table, "text"), answers, level + 1)
-            hashes = known.grams[level]
-            worth = hashes != 0
-            if level:
-                worth &= (known.counts[level - 1] > 0) & (known.before(known.counts[level - 1]) > 0)
-            key, _, own, _ = per_document(hashes[worth], known.row[worth])
-            begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
-            docs_, counts = np.diff(np.append(begins, len(key))), np.add.reduceat(own, begins) if len(key) else own
-            return packed_table([(bucket, table["part"][0].as_py(), pack_keys(key[begins][some] & KEY), counts[some].astype(np.uint32).tobytes(), (docs_[some] > 1).tobytes())
-                                 for bucket, some in by_bucket(key[begins] >> np.uint64(24), n_parts)], sent_rows)
+            if not table.num_rows:
+                return packed_table([], sent_rows)
+            known = Known(column(table, "text"), answers, level + 1, n_parts)
+            keys, counts, shared = known.keys[known.order], known.own[known.order].astype(np.uint32), known.docs[known.order] > 1
+            return packed_table([(bucket, table["part"][0].as_py(), short(keys[a:b], KEY_BYTES), counts[a:b].tobytes(), shared[a:b].tobytes())
+                                 for bucket, a, b in known.buckets], sent_rows)
         return run
 
     def count(level: int):
         def run(table: pa.Table) -> pa.Table:
-            keys, counts, shared = unpack_keys(table["keys"]), joined(table["counts"], np.uint32), joined(table["shared"], bool)
-            distinct, where, groups = np.unique(keys, return_inverse=True, return_counts=True)
-            totals = np.bincount(where, counts, len(distinct)).clip(max=2**32 - 1).astype(np.uint32)[where]
-            known = (groups > 1)[where] | shared
+            """This task's part of the count table, for each group's n-grams: 0 for those of a single document."""
+            keys, counts, shared = long(table["keys"], KEY_BYTES), joined(table["counts"], np.uint32), joined(table["shared"], bool)
+            order_ = np.argsort(keys)
+            first = np.flatnonzero(np.concatenate([[True], keys[order_][1:] != keys[order_][:-1]]))
+            groups = np.diff(np.append(first, len(keys)))
+            known = (groups > 1) | np.logical_or.reduceat(shared[order_], first)
+            totals = np.zeros(len(keys), np.uint32)
+            totals[order_] = np.repeat(np.where(known, np.add.reduceat(counts[order_].astype(np.int64), first), 0).clip(max=2**32 - 1), groups)
             ends = np.cumsum([len(x) for x in table["shared"].to_pylist()])
-            out = [(part, level, pack_keys(keys[a:b][known[a:b]]), totals[a:b][known[a:b]].tobytes())
-                   for part, a, b in zip(table["part"].to_pylist(), np.append(0, ends[:-1]).tolist(), ends.tolist())]
-            return packed_table(out, pa.schema([("part", pa.int32()), ("level", pa.int32()), ("keys", pa.binary()), ("totals", pa.binary())]))
+            return packed_table([(part, table["bucket"][0].as_py(), level, totals[a:b].tobytes())
+                                 for part, a, b in zip(table["part"].to_pylist(), np.append(0, ends[:-1]).tolist(), ends.tolist())], answer_rows)
         return run
 
     answers = docs.sparkSession.createDataFrame([], answer_kind)
@@ -143,7 +139,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         answers = answers.union(sent.groupBy("bucket").applyInArrow(count(level), answer_kind))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        known = Known(column(table, "text"), answers, order)
+        known = Known(column(table, "text"), answers, order, n_parts)
         n_words, counts = np.diff(known.at), known.counts
         others = np.maximum(total - n_words, 1)[known.row]
         out = np.log10(np.maximum(counts[0], 0.5) / others) + (order - 1) * np.log10(BACKOFF)

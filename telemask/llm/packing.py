@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_BYTES = 3 << 20
+GROUP_DOCS = 1 << 14
 
 
 def in_groups(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(doc_id, text, part) with about GROUP_BYTES of text in each part, and the number of parts."""
+    """(doc_id, text, part) with about GROUP_BYTES of text, or GROUP_DOCS short ones, in each part; and the number of parts."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    n = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
+    size, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    n = 1 + max((size or 0) // GROUP_BYTES, rows // GROUP_DOCS)
     return docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int")), n
 
 
@@ -30,12 +32,31 @@ def column(table: pa.Table, name: str) -> pa.Array:
     return whole if isinstance(whole, pa.Array) else pa.concat_arrays(whole.chunks) if whole.num_chunks else pa.array([], table[name].type)
 
 
-def by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The positions of the hashes that belong to each task."""
-    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that puts the hashes of each task together, and where each task's are: (task, first, end)."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.int64)
     order = np.argsort(bucket, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else ():
-        yield int(bucket[own[0]]), own
+    edges = np.flatnonzero(np.diff(bucket[order])) + 1
+    begins, ends = np.append(0, edges), np.append(edges, len(order))
+    return order, list(zip(bucket[order[begins]].tolist(), begins.tolist(), ends.tolist())) if len(order) else []
+
+
+def short(keys: np.ndarray, size: int) -> bytes:
+    """The lowest ``size`` bytes of 64-bit keys."""
+    return np.ascontiguousarray(keys).view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+
+
+def long(packed: pa.ChunkedArray, size: int) -> np.ndarray:
+    """Keys written by ``short``."""
+    few = joined(packed, np.uint8).reshape(-1, size)
+    keys = np.zeros((len(few), 8), np.uint8)
+    keys[:, :size] = few
+    return keys.view(np.uint64).ravel()
+
+
+def in_order(answers: pa.Table, name: str, kind: type) -> np.ndarray:
+    """A column of the tasks' answers, in the order in which ``by_bucket`` asked them."""
+    return joined(answers.sort_by("bucket")[name], kind)
 
 
 def joined(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
