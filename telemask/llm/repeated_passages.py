@@ -34,15 +34,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemask.llm.packing import by_bucket, column, in_groups, joined, packed_table
+from telemask.llm.packing import by_bucket, column, in_groups, in_order, joined, long, packed_table, short
 from telemask.llm.text import BASE, mix, powers, prefix_hashes, slice_hashes, utf8
 from telemask.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 24
+#: Bytes of an anchor's hash that are compared between groups; a chance match only means a closer look.
+KEY_BYTES = 5
 SPAN = LENGTH - ANCHOR + 1  # places for an anchor in a window; also a window's symbols with the anchor as one
 
 
+def context_hashes(prefix: np.ndarray, first: np.ndarray, left_end: np.ndarray, right: np.ndarray, last: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Hashes of the texts around anchors: what is left of them, the anchor, and what is right of them."""
+    return mix(mix(slice_hashes(prefix, first, left_end) + anchors) * np.uint64(BASE) + slice_hashes(prefix, right, last))
+
+
 class Runs:
     """Runs of neighbouring windows that share an anchor, over all texts of a group."""
 
@@ -80,7 +87,16 @@ class Runs:
             first, last = place[more] + 1, last[more]
         self.first, self.last, self.place = (np.concatenate(x) for x in zip(*done))
         self.anchors = least[self.first]
-        self.contexts = slice_hashes(prefix, self.first, self.last + LENGTH)
+        self.contexts = context_hashes(prefix, self.first, self.place, self.place + ANCHOR, self.last + LENGTH, self.anchors)
+
+    def distinct(self, parts: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
+        """The distinct anchors task by task, and which of them several documents have."""
+        order = np.argsort(self.anchors)
+        keys, ids = self.anchors[order], self.owners()[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+        several = np.maximum.reduceat(ids, first) != np.minimum.reduceat(ids, first) if len(first) else np.zeros(0, bool)
+        order, buckets = by_bucket(keys[first], parts)
+        return keys[first][order], several[order], buckets
 
     def owners(self) -> np.ndarray:
         return np.searchsorted(self.rows, self.first, "right") - 1
@@ -161,78 +177,81 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     def anchors(table: pa.Table) -> pa.Table:
         """Each group's distinct anchors; `shared` marks those that two of its documents have."""
-        runs, out = Runs(column(table, "text")), []
-        ids = table["doc_id"].to_numpy()[runs.owners()]
-        order = np.lexsort((ids, runs.anchors))
-        keys, ids = runs.anchors[order], ids[order]
-        begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        shared = ids[begins] != ids[np.append(begins[1:], len(keys)) - 1] if len(keys) else np.zeros(0, bool)
-        for bucket, own in by_bucket(keys[begins], n):
-            out.append((bucket, table["part"][0].as_py(), keys[begins][own].tobytes(), shared[own].tobytes()))
-        return packed_table(out, anchor_rows)
+        keys, shared, buckets = Runs(column(table, "text")).distinct(n)
+        return packed_table([(bucket, table["part"][0].as_py(), short(keys[a:b] >> np.uint64(24), KEY_BYTES), shared[a:b].tobytes())
+                             for bucket, a, b in buckets], anchor_rows)
 
     def share(table: pa.Table) -> pa.Table:
-        """The anchors that several documents have, for each group that has them."""
-        keys, shared = joined(table["anchors"], np.uint64), joined(table["shared"], bool)
-        order = np.argsort(keys, kind="stable")
-        ordered = keys[order]
-        again = np.concatenate([[False], ordered[1:] == ordered[:-1]])
-        twice = again | np.append(again[1:], False)
-        keep = shared.copy()
-        keep[order[twice]] = True
+        """Which of a group's anchors several documents have, in the order asked."""
+        keys, shared = long(table["anchors"], KEY_BYTES), joined(table["shared"], bool).copy()
+        order = np.argsort(keys)
+        again = np.concatenate([[False], keys[order][1:] == keys[order][:-1]])
+        shared[order[again | np.append(again[1:], False)]] = True
         ends = np.cumsum([len(s) for s in table["shared"].to_pylist()])
-        parts = [keys[a:b][keep[a:b]].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends)]
-        return pa.Table.from_arrays([column(table, "part"), pa.array(parts, pa.binary())], names=["part", "anchors"])
+        return packed_table([(part, table["bucket"][0].as_py(), shared[a:b].tobytes())
+                             for part, a, b in zip(table["part"].to_pylist(), np.append(0, ends[:-1]).tolist(), ends.tolist())], shared_rows)
 
     def surroundings(table: pa.Table, shared: pa.Table) -> pa.Table:
         """Each distinct text around a shared anchor, with the first document that has it."""
-        runs, out = Runs(column(table, "text")), []
-        keep = np.flatnonzero(np.isin(runs.anchors, joined(shared["anchors"], np.uint64)))
-        ids = table["doc_id"].to_numpy()[runs.owners()[keep]]
-        order = np.lexsort((ids, runs.contexts[keep]))
-        new = np.unique(runs.contexts[keep][order], return_index=True)[1]
-        keep, ids = keep[order[new]], ids[order[new]]
-        data = runs.data.tobytes()
-        for bucket, own in by_bucket(runs.anchors[keep], n):
-            some = keep[own]
-            first, last, place = runs.first[some], runs.last[some], runs.place[some]
-            text = b"".join([data[a:p] + data[p + ANCHOR : b] for a, p, b in zip(first.tolist(), place.tolist(), (last + LENGTH).tolist())])
-            shape = np.stack([place - first, last - first, last - first + LENGTH - ANCHOR]).astype(np.uint8)
-            out.append((bucket, table["part"][0].as_py(), runs.anchors[some].tobytes(), runs.contexts[some].tobytes(), ids[own].tobytes(), shape.tobytes(), text))
-        return packed_table(out, context_rows)
+        if not table.num_rows:
+            return packed_table([], context_rows)
+        runs = Runs(column(table, "text"))
+        keys = np.sort(runs.distinct(n)[0][in_order(shared, "shared", bool)])
+        if not len(keys):
+            return packed_table([], context_rows)
+        some = np.flatnonzero(keys[np.searchsorted(keys, runs.anchors).clip(max=len(keys) - 1)] == runs.anchors)
+        order = np.argsort(runs.contexts[some])
+        contexts = runs.contexts[some][order]
+        new = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
+        ids = np.minimum.reduceat(table["doc_id"].to_numpy()[runs.owners()[some][order]], new)
+        some = some[order][new]
+        order, buckets = by_bucket(runs.anchors[some], n)
+        some, ids, data, out = some[order], ids[order], runs.data.tobytes(), []
+        first, place, end = runs.first[some], runs.place[some], runs.last[some] + LENGTH
+        shape = np.stack([place - first, end - first - LENGTH, end - first - ANCHOR]).astype(np.uint8)
+        text = [data[a:p] + data[p + ANCHOR : b] for a, p, b in zip(first.tolist(), place.tolist(), end.tolist())]
+        return packed_table([(bucket, table["part"][0].as_py(), runs.anchors[some[a:b]].tobytes(), ids[a:b].tobytes(), shape[:, a:b].tobytes(), b"".join(text[a:b]))
+                             for bucket, a, b in buckets], context_rows)
 
     def answer(table: pa.Table) -> pa.Table:
         """For each text around an anchor, the first document of each stretch of its windows."""
-        anchor, context, docs_ = (joined(table[c], t) for c, t in (("anchors", np.uint64), ("contexts", np.uint64), ("docs", np.int64)))
+        anchor, ids = joined(table["anchors"], np.uint64), joined(table["docs"], np.int64)
         shape = np.concatenate([np.frombuffer(s, np.uint8).reshape(3, -1) for s in table["shapes"].to_pylist()], axis=1).astype(np.int64)
-        text = b"".join(table["texts"].to_pylist()).decode("latin-1")
+        data = b"".join(table["texts"].to_pylist())
         ends = np.cumsum(shape[2])
-        order = np.lexsort((docs_, context, anchor))
+        starts = ends - shape[2]
+        context = context_hashes(prefix_hashes(np.frombuffer(data, np.uint8)), starts, starts + shape[0], starts + shape[0], ends, anchor)
+        order = np.argsort(context)
         new = np.flatnonzero(np.concatenate([[True], context[order][1:] != context[order][:-1]]))
-        distinct = order[new]
-        stretches: list[tuple[int, int, int]] = []  # context, last window, first document
-        begins = np.flatnonzero(np.concatenate([[True], anchor[distinct][1:] != anchor[distinct][:-1]]))
-        for a, b in zip(begins.tolist(), np.append(begins[1:], len(distinct)).tolist()):
-            own = distinct[a:b]
-            windows = shape[1][own].tolist()
-            if b - a == 1:
-                stretches.append((a, windows[0], int(docs_[own[0]])))
-                continue
-            texts = [text[e - n : e - n + m] + "Ā" + text[e - n + m : e] for e, n, m in zip(ends[own].tolist(), shape[2][own].tolist(), shape[0][own].tolist())]
-            for i, found in enumerate(first_documents(texts, windows, docs_[own].tolist())):
-                stretches += [(a + i, k, doc) for k, doc in enumerate(found) if k == len(found) - 1 or found[k + 1] != doc]
-        which, until, first = (np.array(x, np.int64) for x in zip(*stretches))
-        # Each group gets the answers to the texts it sent, unless it had the first document itself and nobody else to cut.
-        sent = np.repeat(np.arange(table.num_rows), [len(c) // 8 for c in table["contexts"].to_pylist()])
-        number = np.zeros(len(order), np.int64)
-        number[order] = np.cumsum(np.isin(np.arange(len(order)), new)) - 1
+        number = np.zeros(len(order), np.int64)  # of each text among the distinct ones
+        number[order] = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(order))))
+        earliest, distinct = np.minimum.reduceat(ids[order], new), order[new]
+        by_anchor = np.argsort(anchor[distinct], kind="stable")
+        grouped_anchors = anchor[distinct][by_anchor]
+        begins = np.flatnonzero(np.concatenate([[True], grouped_anchors[1:] != grouped_anchors[:-1]]))
+        sizes = np.diff(np.append(begins, len(distinct)))
+        alone = by_anchor[begins[sizes == 1]]
+        which, until, first = [alone], [shape[1][distinct[alone]]], [earliest[alone]]
+        text, stretches = data.decode("latin-1"), []  # of texts that share their anchor: text, last window, first document
+        for a, size in zip(begins[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
+            members = by_anchor[a : a + size]
+            own = distinct[members]
+            texts = [text[s : s + m] + "Ā" + text[s + m : e] for s, m, e in zip(starts[own].tolist(), shape[0][own].tolist(), ends[own].tolist())]
+            for i, found in zip(members.tolist(), first_documents(texts, shape[1][own].tolist(), earliest[members].tolist())):
+                stretches += [(i, k, doc) for k, doc in enumerate(found) if k == len(found) - 1 or found[k + 1] != doc]
+        if stretches:
+            for part, own in zip((which, until, first), np.array(stretches, np.int64).T):
+                part.append(own)
+        which, until, first = (np.concatenate(x) for x in (which, until, first))
+        order = np.argsort(which, kind="stable")
+        which, until, first = which[order], until[order].astype(np.uint8), first[order]
+        sent = np.repeat(np.arange(table.num_rows), [len(c) // 8 for c in table["anchors"].to_pylist()])
         left, times = np.searchsorted(which, number), np.bincount(which, minlength=len(distinct))[number]
         pick = np.repeat(left, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        of = np.repeat(sent, times)
-        cuts = np.searchsorted(of, np.arange(table.num_rows + 1))
-        keys, until, first = np.repeat(context, times), until[pick].astype(np.uint8), first[pick]
+        cuts = np.searchsorted(np.repeat(sent, times), np.arange(table.num_rows + 1))
+        keys = np.repeat(context, times)
         pack = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-        return pa.Table.from_arrays([column(table, "part"), pack(keys), pack(until), pack(first)], names=["part", "contexts", "until", "docs"])
+        return pa.Table.from_arrays([column(table, "part"), pack(keys), pack(until[pick]), pack(first[pick])], names=["part", "contexts", "until", "docs"])
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         runs, ids = Runs(column(table, "text")), table["doc_id"].to_numpy()
@@ -260,12 +279,13 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     place = [("bucket", pa.int32()), ("part", pa.int32())]
     anchor_rows = pa.schema([*place, *((c, pa.binary()) for c in ("anchors", "shared"))])
-    context_rows = pa.schema([*place, *((c, pa.binary()) for c in ("anchors", "contexts", "docs", "shapes", "texts"))])
+    context_rows = pa.schema([*place, *((c, pa.binary()) for c in ("anchors", "docs", "shapes", "texts"))])
+    shared_rows = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("shared", pa.binary())])
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     shared = (grouped.groupBy("part").applyInArrow(anchors, "bucket int, part int, anchors binary, shared binary")
-              .groupBy("bucket").applyInArrow(share, "part int, anchors binary"))
+              .groupBy("bucket").applyInArrow(share, "part int, bucket int, shared binary"))
     around = grouped.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
-        surroundings, "bucket int, part int, anchors binary, contexts binary, docs binary, shapes binary, texts binary")
+        surroundings, "bucket int, part int, anchors binary, docs binary, shapes binary, texts binary")
     answers = around.groupBy("bucket").applyInArrow(answer, "part int, contexts binary, until binary, docs binary")
     return grouped.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
