@@ -13,7 +13,7 @@ are summed per document. This is done order by order: an n-gram is only looked
 for if both shorter ones in it are known from other documents, since it cannot
 be known otherwise.
 
-N-grams are told apart by 48 bits of a hash within a group and a task, both of
+N-grams are told apart by 40 bits of a hash within a task and by 48 within a group, both of
 bounded size. A null text or one without words has 0 words and score 0. Rows
 that repeat a doc_id count as documents of their own.
 """
@@ -28,13 +28,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemask.llm.packing import by_bucket, column, in_groups, in_order, joined, long, packed_table, short
-from telemask.llm.text import BASE, mix, pieces, words
+from telemask.llm.packing import by_bucket, in_groups, in_order, joined, long, packed_table, short, unpacked
+from telemask.llm.text import BASE, mix, pieces, stretches, words
 from telemask.sources.tables import read_table
 
 ORDER = 3
 BACKOFF = 0.4
-KEY_BYTES = 6
+KEY_BYTES = 5
 
 
 def grams(hashes: np.ndarray, at: np.ndarray, order: int) -> list[np.ndarray]:
@@ -51,7 +51,9 @@ class Known:
     """The n-grams of a group's documents, and their counts in other documents as far as tasks have answered."""
 
     def __init__(self, texts: pa.Array, answers: pa.Table, order: int, parts: int):
-        hashes, self.at = words(texts)
+        found = [words(texts[a:b]) for a, b in stretches(texts)]
+        hashes = np.concatenate([h for h, _ in found])
+        self.at = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(at) for _, at in found]))])
         self.row = np.repeat(np.arange(len(texts)), np.diff(self.at))
         self.counts: list[np.ndarray] = []
         levels = set(answers["level"].to_pylist())
@@ -103,15 +105,15 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     were found with an n-gram of full order."""
     grouped, n_parts = in_groups(docs)
     total = count_words(docs)
-    sent_rows = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "counts", "shared"))])
-    answer_rows = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("level", pa.int32()), ("totals", pa.binary())])
-    answer_kind = "part int, bucket int, level int, totals binary"
+    sent_rows = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), *((c, pa.binary()) for c in ("keys", "counts", "shared"))])
+    answer_rows = pa.schema([("part", pa.int64()), ("bucket", pa.int32()), ("level", pa.int32()), ("totals", pa.binary())])
+    answer_kind = "part long, bucket int, level int, totals binary"
 
     def send(level: int):
         def run(table: pa.Table, answers: pa.Table) -> pa.Table:
             if not table.num_rows:
                 return packed_table([], sent_rows)
-            known = Known(column(table, "text"), answers, level + 1, n_parts)
+            known = Known(unpacked(table)[1], answers, level + 1, n_parts)
             keys, counts, shared = known.keys[known.order], known.own[known.order].astype(np.uint32), known.docs[known.order] > 1
             return packed_table([(bucket, table["part"][0].as_py(), short(keys[a:b], KEY_BYTES), counts[a:b].tobytes(), shared[a:b].tobytes())
                                  for bucket, a, b in known.buckets], sent_rows)
@@ -135,11 +137,12 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     answers = docs.sparkSession.createDataFrame([], answer_kind)
     for level in range(order):
         sent = grouped.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
-            send(level), "bucket int, part int, keys binary, counts binary, shared binary")
+            send(level), "bucket int, part long, keys binary, counts binary, shared binary")
         answers = answers.union(sent.groupBy("bucket").applyInArrow(count(level), answer_kind))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        known = Known(column(table, "text"), answers, order, n_parts)
+        ids, texts = unpacked(table)
+        known = Known(texts, answers, order, n_parts)
         n_words, counts = np.diff(known.at), known.counts
         others = np.maximum(total - n_words, 1)[known.row]
         out = np.log10(np.maximum(counts[0], 0.5) / others) + (order - 1) * np.log10(BACKOFF)
@@ -147,7 +150,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
             found = counts[n] > 0
             out[found] = np.log10(counts[n][found] / known.before(counts[n - 1])[found]) + (order - 1 - n) * np.log10(BACKOFF)
         full = np.bincount(known.row, counts[-1] > 0, len(n_words)).astype(np.int64)
-        return pa.Table.from_arrays([column(table, "doc_id"), pa.array(n_words), pa.array(np.bincount(known.row, out, len(n_words))), pa.array(full)],
+        return pa.Table.from_arrays([ids, pa.array(n_words), pa.array(np.bincount(known.row, out, len(n_words))), pa.array(full)],
                                     names=["doc_id", "n_words", "log_score", "n_full"])
 
     return grouped.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, "doc_id long, n_words long, log_score double, n_full long")

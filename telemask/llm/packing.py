@@ -11,19 +11,50 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemask.llm.text import pieces
+
 GROUP_BYTES = 3 << 20
 GROUP_DOCS = 1 << 14
 
 
+def pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each group of documents, compressed; groups are numbered by task."""
+    place, rows, size = TaskContext.get().partitionId() << 24, [], 0
+
+    def packed() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            for r in rows:
+                out.write_batch(r)
+        return pa.RecordBatch.from_arrays([pa.array([place]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["part", "documents"])
+
+    for batch in pieces(batches):
+        rows.append(batch)
+        size += len(batch) * GROUP_BYTES // GROUP_DOCS + (pc.sum(pc.binary_length(batch["text"])).as_py() or 0)
+        if size >= GROUP_BYTES:
+            yield packed()
+            place, rows, size = place + 1, [], 0
+    if rows:
+        yield packed()
+
+
 def in_groups(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(doc_id, text, part) with about GROUP_BYTES of text, or GROUP_DOCS short ones, in each part; and the number of parts."""
+    """(part, documents): doc_id and text of about GROUP_BYTES of text, or of GROUP_DOCS short
+    documents, in each row; and among how many tasks relations between groups are dealt."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    n = 1 + max((size or 0) // GROUP_BYTES, rows // GROUP_DOCS)
-    return docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int")), n
+    return docs.mapInArrow(pack_documents, "part long, documents binary"), 1 + max((size or 0) // GROUP_BYTES, rows // GROUP_DOCS)
+
+
+def unpacked(table: pa.Table) -> tuple[pa.Array, pa.Array]:
+    """The doc_ids and texts of a group."""
+    docs = pa.concat_tables([pa.ipc.open_stream(d).read_all() for d in table["documents"].to_pylist()])
+    return column(docs, "doc_id"), column(docs, "text")
 
 
 def column(table: pa.Table, name: str) -> pa.Array:

@@ -34,8 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemask.llm.packing import by_bucket, column, in_groups, in_order, joined, long, packed_table, short
-from telemask.llm.text import BASE, mix, powers, prefix_hashes, slice_hashes, utf8
+from telemask.llm.packing import by_bucket, column, in_groups, in_order, joined, long, packed_table, short, unpacked
+from telemask.llm.text import BASE, mix, powers, prefix_hashes, slice_hashes, stretches, utf8
 from telemask.sources.tables import read_table
 
 LENGTH = 50
@@ -50,44 +50,48 @@ def context_hashes(prefix: np.ndarray, first: np.ndarray, left_end: np.ndarray,
     return mix(mix(slice_hashes(prefix, first, left_end) + anchors) * np.uint64(BASE) + slice_hashes(prefix, right, last))
 
 
+def runs_of(texts: pa.Array) -> list[np.ndarray]:
+    """First and last window of each run of neighbouring windows that share an anchor,
+    the anchor's place and hash, and the hash of all the text that the run covers."""
+    data, rows = utf8(texts)
+    n, long_rows = len(data), np.diff(rows) >= LENGTH
+    if not long_rows.any():
+        return [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2
+    prefix = prefix_hashes(data)
+    grams = mix((prefix[ANCHOR:] - prefix[:-ANCHOR]) * powers(pow(BASE, -1, 1 << 64), n + 1)[: n + 1 - ANCHOR])
+    least, have = grams, 1
+    while have < SPAN:
+        step = min(have, SPAN - have)
+        least, have = np.minimum(least[:-step], least[step:]), have + step
+    whole = np.zeros(n + 1, np.int8)
+    whole[rows[:-1][long_rows]] += 1
+    whole[rows[1:][long_rows] - LENGTH + 1] -= 1
+    at = np.flatnonzero(np.cumsum(whole, dtype=np.int8)[: len(least)])
+    value = least[at]
+    new = np.flatnonzero(np.concatenate([[True], (value[1:] != value[:-1]) | (at[1:] != at[:-1] + 1)]))
+    first, last = at[new], at[np.append(new[1:], len(at)) - 1]
+    done = []
+    while len(first):  # again only for windows beyond a first of several equal anchors
+        place, left = first.copy(), np.flatnonzero(grams[first] != least[first])
+        while len(left):
+            place[left] += 1
+            left = left[grams[place[left]] != least[first[left]]]
+        done.append((first, np.minimum(last, place), place))
+        more = last > place
+        first, last = place[more] + 1, last[more]
+    first, last, place = (np.concatenate(x) for x in zip(*done))
+    anchors = least[first]
+    return [first, last, place, anchors, context_hashes(prefix, first, place, place + ANCHOR, last + LENGTH, anchors)]
+
+
 class Runs:
-    """Runs of neighbouring windows that share an anchor, over all texts of a group."""
+    """The runs of all texts of a group."""
 
     def __init__(self, texts: pa.Array):
         self.data, self.rows = utf8(texts)
-        n, empty = len(self.data), np.zeros(0, np.int64)
-        self.first = self.last = self.place = empty
-        self.anchors = self.contexts = empty.astype(np.uint64)
-        if n < LENGTH:
-            return
-        prefix = prefix_hashes(self.data)
-        grams = mix((prefix[ANCHOR:] - prefix[:-ANCHOR]) * powers(pow(BASE, -1, 1 << 64), n + 1)[: n + 1 - ANCHOR])
-        least, have = grams, 1
-        while have < SPAN:
-            step = min(have, SPAN - have)
-            least, have = np.minimum(least[:-step], least[step:]), have + step
-        whole = np.zeros(n + 1, np.int32)
-        long = np.diff(self.rows) >= LENGTH
-        np.add.at(whole, self.rows[:-1][long], 1)
-        np.add.at(whole, self.rows[1:][long] - LENGTH + 1, -1)
-        at = np.flatnonzero(np.cumsum(whole)[: len(least)])
-        if not len(at):
-            return
-        value = least[at]
-        new = np.flatnonzero(np.concatenate([[True], (value[1:] != value[:-1]) | (at[1:] != at[:-1] + 1)]))
-        first, last = at[new], at[np.append(new[1:], len(at)) - 1]
-        done = []
-        while len(first):  # again only for windows beyond a first of several equal anchors
-            place, left = first.copy(), np.flatnonzero(grams[first] != least[first])
-            while len(left):
-                place[left] += 1
-                left = left[grams[place[left]] != least[first[left]]]
-            done.append((first, np.minimum(last, place), place))
-            more = last > place
-            first, last = place[more] + 1, last[more]
-        self.first, self.last, self.place = (np.concatenate(x) for x in zip(*done))
-        self.anchors = least[self.first]
-        self.contexts = context_hashes(prefix, self.first, self.place, self.place + ANCHOR, self.last + LENGTH, self.anchors)
+        found = [(self.rows[a], runs_of(texts[a:b])) for a, b in stretches(texts)]
+        self.first, self.last, self.place = (np.concatenate([at + own[k] for at, own in found]) for k in range(3))
+        self.anchors, self.contexts = (np.concatenate([own[k] for _, own in found]) for k in (3, 4))
 
     def distinct(self, parts: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
         """The distinct anchors task by task, and which of them several documents have."""
@@ -177,7 +181,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     def anchors(table: pa.Table) -> pa.Table:
         """Each group's distinct anchors; `shared` marks those that two of its documents have."""
-        keys, shared, buckets = Runs(column(table, "text")).distinct(n)
+        keys, shared, buckets = Runs(unpacked(table)[1]).distinct(n)
         return packed_table([(bucket, table["part"][0].as_py(), short(keys[a:b] >> np.uint64(24), KEY_BYTES), shared[a:b].tobytes())
                              for bucket, a, b in buckets], anchor_rows)
 
@@ -195,7 +199,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         """Each distinct text around a shared anchor, with the first document that has it."""
         if not table.num_rows:
             return packed_table([], context_rows)
-        runs = Runs(column(table, "text"))
+        ids, texts = unpacked(table)
+        runs = Runs(texts)
         keys = np.sort(runs.distinct(n)[0][in_order(shared, "shared", bool)])
         if not len(keys):
             return packed_table([], context_rows)
@@ -203,7 +208,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         order = np.argsort(runs.contexts[some])
         contexts = runs.contexts[some][order]
         new = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
-        ids = np.minimum.reduceat(table["doc_id"].to_numpy()[runs.owners()[some][order]], new)
+        ids = np.minimum.reduceat(ids.to_numpy()[runs.owners()[some][order]], new)
         some = some[order][new]
         order, buckets = by_bucket(runs.anchors[some], n)
         some, ids, data, out = some[order], ids[order], runs.data.tobytes(), []
@@ -254,7 +259,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         return pa.Table.from_arrays([column(table, "part"), pack(keys), pack(until[pick]), pack(first[pick])], names=["part", "contexts", "until", "docs"])
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        runs, ids = Runs(column(table, "text")), table["doc_id"].to_numpy()
+        doc_ids, texts = unpacked(table)
+        runs, ids = Runs(texts), doc_ids.to_numpy()
         keys, until, first = joined(answers["contexts"], np.uint64), joined(answers["until"], np.uint8).astype(np.int64), joined(answers["docs"], np.int64)
         order = np.lexsort((until, keys))
         keys, until, first = keys[order], until[order], first[order]
@@ -274,19 +280,19 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             turns = np.flatnonzero(np.diff(np.concatenate([[False], own, [False]]).astype(np.int8)))
             spans.append([{"start": s, "end": e} for s, e in turns.reshape(-1, 2).tolist()])
             kept.append(runs.data[a:b][~own].tobytes())
-        return pa.Table.from_arrays([column(table, "doc_id"), pa.array(np.diff(runs.rows)), pa.array(spans, span_type), pa.array(kept, pa.binary())],
+        return pa.Table.from_arrays([doc_ids, pa.array(np.diff(runs.rows)), pa.array(spans, span_type), pa.array(kept, pa.binary())],
                                     names=["doc_id", "n_bytes", "removed", "kept"])
 
-    place = [("bucket", pa.int32()), ("part", pa.int32())]
+    place = [("bucket", pa.int32()), ("part", pa.int64())]
     anchor_rows = pa.schema([*place, *((c, pa.binary()) for c in ("anchors", "shared"))])
     context_rows = pa.schema([*place, *((c, pa.binary()) for c in ("anchors", "docs", "shapes", "texts"))])
-    shared_rows = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("shared", pa.binary())])
+    shared_rows = pa.schema([("part", pa.int64()), ("bucket", pa.int32()), ("shared", pa.binary())])
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    shared = (grouped.groupBy("part").applyInArrow(anchors, "bucket int, part int, anchors binary, shared binary")
-              .groupBy("bucket").applyInArrow(share, "part int, bucket int, shared binary"))
+    shared = (grouped.groupBy("part").applyInArrow(anchors, "bucket int, part long, anchors binary, shared binary")
+              .groupBy("bucket").applyInArrow(share, "part long, bucket int, shared binary"))
     around = grouped.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
-        surroundings, "bucket int, part int, anchors binary, docs binary, shapes binary, texts binary")
-    answers = around.groupBy("bucket").applyInArrow(answer, "part int, contexts binary, until binary, docs binary")
+        surroundings, "bucket int, part long, anchors binary, docs binary, shapes binary, texts binary")
+    answers = around.groupBy("bucket").applyInArrow(answer, "part long, contexts binary, until binary, docs binary")
     return grouped.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 

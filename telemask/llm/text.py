@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once inside a task; only one longer text exceeds it.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 #: Rows handled at once, so that a row number fits in 12 bits.
 PIECE_ROWS = 1 << 12
 
@@ -112,16 +112,23 @@ def shingles(hashes: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np
     return mix(out), starts
 
 
+def stretches(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First and past-the-last row of stretches that hold a bounded amount of text, or one row.
+
+    Arrays of that size stay in the processor's cache, which makes the work on
+    them several times faster than on a whole batch.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(ends):
+        stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PIECE_BYTES, side="right"))
+        stop = min(max(stop, start + 1), start + PIECE_ROWS)
+        yield start, stop
+        start = stop
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds a bounded amount of text, or one row."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        start = 0
-        while start < len(ends):
-            before = ends[start - 1] if start else 0
-            stop = int(np.searchsorted(ends, before + PIECE_BYTES, side="right"))
-            stop = min(max(stop, start + 1), start + PIECE_ROWS)
+        for start, stop in stretches(batch.column(column)):
             yield batch.slice(start, stop - start)
-            start = stop

@@ -27,13 +27,13 @@ CLASSES[[*range(9, 14), 32, 0x85, 0xA0]] = SPACE
 CLASSES[[*range(ord("a"), ord("z") + 1), 0xAA, 0xB5, 0xBA, *range(0xDF, 0xF7), *range(0xF8, 0x100)]] = LETTER
 CLASSES[[*range(ord("0"), ord("9") + 1), 0xB2, 0xB3, 0xB9, 0xBC, 0xBD, 0xBE]] = NUMBER
 #: Distinct words remembered by a process, to bound its memory.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 800_000
 
 
 class WordTable:
     """A hash table from 64-bit word hashes to numbers, looked up for many words at once."""
 
-    def __init__(self, size: int = 1 << 22):
+    def __init__(self, size: int = 1 << 21):
         self.keys, self.values, self.mask, self.count = np.zeros(size, np.uint64), np.zeros(size, np.int32), np.uint64(size - 1), 0
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
@@ -79,7 +79,9 @@ class Encoder:
         self.ids, self.first = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [x.ids for x in self.library.encode_batch(words, add_special_tokens=False)]
+        found = []
+        for i in range(0, len(words), 1000):  # the library's results are large until reduced to ids
+            found += [x.ids for x in self.library.encode_batch_fast(words[i : i + 1000], add_special_tokens=False)]
         n, start = self.known.count, self.first[self.known.count]
         ends = start + np.cumsum([len(x) for x in found])
         if n + len(found) >= len(self.first):
