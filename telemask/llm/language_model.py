@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemask.llm.packing import by_bucket, in_groups, in_order, joined, long, packed_table, short, unpacked
+from telemask.llm.packing import by_bucket, in_groups, long, packed_table, restored, short, squeezed, unpacked
 from telemask.llm.text import BASE, mix, pieces, stretches, words
 from telemask.sources.tables import read_table
 
@@ -79,7 +79,7 @@ class Known:
                 self.counts.append(np.zeros(len(hashes), np.int64))
                 continue
             totals = np.zeros(len(first), np.int64)
-            totals[self.order] = in_order(answers.filter(pc.equal(answers["level"], n)), "totals", np.uint32)
+            totals[self.order] = np.concatenate(restored(answers.filter(pc.equal(answers["level"], n)).sort_by("bucket")["totals"], np.uint32))
             others = (np.repeat(totals, self.docs) - own).clip(min=0)
             counts = np.zeros(len(hashes), np.int64)
             counts[where[order_]] = np.repeat(others, own)
@@ -115,22 +115,23 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 return packed_table([], sent_rows)
             known = Known(unpacked(table)[1], answers, level + 1, n_parts)
             keys, counts, shared = known.keys[known.order], known.own[known.order].astype(np.uint32), known.docs[known.order] > 1
-            return packed_table([(bucket, table["part"][0].as_py(), short(keys[a:b], KEY_BYTES), counts[a:b].tobytes(), shared[a:b].tobytes())
+            return packed_table([(bucket, table["part"][0].as_py(), short(keys[a:b], KEY_BYTES), squeezed(counts[a:b]), squeezed(shared[a:b]))
                                  for bucket, a, b in known.buckets], sent_rows)
         return run
 
     def count(level: int):
         def run(table: pa.Table) -> pa.Table:
             """This task's part of the count table, for each group's n-grams: 0 for those of a single document."""
-            keys, counts, shared = long(table["keys"], KEY_BYTES), joined(table["counts"], np.uint32), joined(table["shared"], bool)
+            keys, parts = long(table["keys"], KEY_BYTES), restored(table["shared"], bool)
+            counts, shared = np.concatenate(restored(table["counts"], np.uint32)), np.concatenate(parts)
             order_ = np.argsort(keys)
             first = np.flatnonzero(np.concatenate([[True], keys[order_][1:] != keys[order_][:-1]]))
             groups = np.diff(np.append(first, len(keys)))
             known = (groups > 1) | np.logical_or.reduceat(shared[order_], first)
             totals = np.zeros(len(keys), np.uint32)
             totals[order_] = np.repeat(np.where(known, np.add.reduceat(counts[order_].astype(np.int64), first), 0).clip(max=2**32 - 1), groups)
-            ends = np.cumsum([len(x) for x in table["shared"].to_pylist()])
-            return packed_table([(part, table["bucket"][0].as_py(), level, totals[a:b].tobytes())
+            ends = np.cumsum([len(x) for x in parts])
+            return packed_table([(part, table["bucket"][0].as_py(), level, squeezed(totals[a:b]))
                                  for part, a, b in zip(table["part"].to_pylist(), np.append(0, ends[:-1]).tolist(), ends.tolist())], answer_rows)
         return run
 

@@ -20,6 +20,7 @@ from telemask.llm.text import pieces
 
 GROUP_BYTES = 3 << 20
 GROUP_DOCS = 1 << 14
+ZSTD = pa.Codec("zstd")
 
 
 def pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,9 +86,13 @@ def long(packed: pa.ChunkedArray, size: int) -> np.ndarray:
     return keys.view(np.uint64).ravel()
 
 
-def in_order(answers: pa.Table, name: str, kind: type) -> np.ndarray:
-    """A column of the tasks' answers, in the order in which ``by_bucket`` asked them."""
-    return joined(answers.sort_by("bucket")[name], kind)
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers that are mostly small or alike, compressed; see ``restored``."""
+    return len(numbers.tobytes()).to_bytes(8, "little") + ZSTD.compress(numbers.tobytes(), asbytes=True)
+
+
+def restored(packed: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(ZSTD.decompress(x[8:], int.from_bytes(x[:8], "little"), asbytes=True), kind) for x in packed.to_pylist()]
 
 
 def joined(packed: pa.ChunkedArray, kind: type) -> np.ndarray:

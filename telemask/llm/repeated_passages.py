@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemask.llm.packing import by_bucket, column, in_groups, in_order, joined, long, packed_table, short, unpacked
+from telemask.llm.packing import by_bucket, column, in_groups, joined, long, packed_table, short, unpacked
 from telemask.llm.text import BASE, mix, powers, prefix_hashes, slice_hashes, stretches, utf8
 from telemask.sources.tables import read_table
 
@@ -201,7 +201,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             return packed_table([], context_rows)
         ids, texts = unpacked(table)
         runs = Runs(texts)
-        keys = np.sort(runs.distinct(n)[0][in_order(shared, "shared", bool)])
+        keys = np.sort(runs.distinct(n)[0][joined(shared.sort_by("bucket")["shared"], bool)])
         if not len(keys):
             return packed_table([], context_rows)
         some = np.flatnonzero(keys[np.searchsorted(keys, runs.anchors).clip(max=len(keys) - 1)] == runs.anchors)

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -170,8 +170,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, start (ids of all documents before), n_tokens and ids of every stored document."""
+def read_blocks(spark: SparkSession, path: str, name: str, kind: str, use: Callable[[np.ndarray, np.ndarray], pa.Array]) -> DataFrame:
+    """doc_id, start (ids of all documents before), n_tokens and what ``use`` makes of
+    a block's ids and of where its documents begin (and the last ends)."""
     lengths = np.frombuffer(spark.read.parquet(f"{path}/code").first()["lengths"], np.uint8)
     blocks = spark.read.parquet(f"{path}/blocks")
     parts = sorted(blocks.groupBy("part").agg(F.max(F.col("before") + F.col("n"))).collect())  # a number for each file
@@ -184,14 +185,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for i in range(batch.num_rows):
                 counts = batch["counts"][i].values.to_numpy()
                 ids = unpack(batch["bits"][i].as_py(), batch["checkpoints"][i].values.to_numpy(), batch["n"][i].as_py(), table)
-                ends, start = np.cumsum(counts), part_starts[batch["part"][i].as_py()] + batch["before"][i].as_py()
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_ids"][i].values, pa.array(start + ends - counts), pa.array(counts),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids.astype(np.int32)))],
-                    ["doc_id", "start", "n_tokens", "ids"])
+                edges, start = np.append(0, np.cumsum(counts)), part_starts[batch["part"][i].as_py()] + batch["before"][i].as_py()
+                yield pa.RecordBatch.from_arrays([batch["doc_ids"][i].values, pa.array(start + edges[:-1]), pa.array(counts), use(ids, edges)],
+                                                 ["doc_id", "start", "n_tokens", name])
+
+    return blocks.mapInArrow(decode, f"doc_id {id_type.simpleString()}, start long, n_tokens long, {name} {kind}")
 
-    return blocks.mapInArrow(
-        decode, f"doc_id {id_type.simpleString()}, start long, n_tokens long, ids array<int>")
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """doc_id, start, n_tokens and ids of every stored document."""
+    return read_blocks(spark, path, "ids", "array<int>",
+                       lambda ids, edges: pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.astype(np.int32))))
 
 
 def token_checksums(docs: DataFrame, tokenizer: str | None = None, path: str | None = None) -> DataFrame:
@@ -199,17 +203,12 @@ def token_checksums(docs: DataFrame, tokenizer: str | None = None, path: str | N
     ``path`` is given), read them back and return each document's place and checksum."""
     path = path or scratch_path(docs.sparkSession, "tokens")
     write_token_files(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), path)
-    stored = read_token_files(docs.sparkSession, path)
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, ends = batch["ids"], batch["ids"].offsets.to_numpy()
-            data = ids.values.to_numpy().astype("<u4")
-            sums = [zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "start", "n_tokens")), pa.array(sums, pa.int64())],
-                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
+    def checksums(ids: np.ndarray, edges: np.ndarray) -> pa.Array:
+        data = ids.astype("<u4")
+        return pa.array([zlib.crc32(data[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.int64())
 
-    return stored.mapInArrow(check, f"doc_id {stored.schema['doc_id'].dataType.simpleString()}, start long, n_tokens long, ids_crc32 long")
+    return read_blocks(docs.sparkSession, path, "ids_crc32", "long", checksums)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
