@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemask.functions import privacy as P
 from telemask.functions.unit_model import rebuild_unit_model
@@ -21,10 +22,6 @@ from telemask.functions.unit_model import rebuild_unit_model
 TECHNIQUES = ("hash", "salted_hash", "redact", "mask", "coarsen", "noise",
               "nullify", "keep_last", "city_only")
 
-# Upper bound on the rules read from a policy table: a policy is configuration,
-# and reading it on the driver must stay cheap however large the data grows.
-MAX_POLICY_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -138,15 +135,27 @@ def salted_ids(df: DataFrame, salt: str) -> DataFrame:
     return apply_policy(df, [Rule(c, "salted_hash", salt=salt) for c in ("id", "serialNumber", "userId")])
 
 
-def rules_from_table(policy: DataFrame, target_table: str) -> list[Rule]:
+def paths_of(schema: T.StructType, prefix: str = "") -> list[str]:
+    """Dotted paths of all columns and nested fields."""
+    out = []
+    for field in schema.fields:
+        out.append(prefix + field.name)
+        if isinstance(field.dataType, T.StructType):
+            out += paths_of(field.dataType, f"{prefix}{field.name}.")
+    return out
+
+
+def rules_from_table(policy: DataFrame, target_table: str, schema: T.StructType) -> list[Rule]:
     """The enabled rules of a policy table for one target table, in rule order.
 
-    The policy table is configuration (tens of rows); it is read on the driver
-    behind a size check so a wrong path can never pull a data table there.
+    A path has one rule, its latest, and every path must lie in ``schema``; so
+    no more rules than the target has fields are ever read on the driver.
     """
-    rows = (policy.filter((F.col("target_table") == target_table) & F.col("enabled"))
-            .orderBy("rule_id").limit(MAX_POLICY_RULES + 1).collect())
-    if len(rows) > MAX_POLICY_RULES:
-        raise ValueError(f"policy table holds more than {MAX_POLICY_RULES} rules for {target_table}")
+    own = policy.filter((F.col("target_table") == target_table) & F.col("enabled"))
+    known = F.col("column_path").isin(paths_of(schema))
+    if unknown := own.filter(~known).select("column_path").first():
+        raise ValueError(f"the policy for {target_table} names an unknown column: {unknown[0]}")
+    latest = own.filter(known).groupBy("column_path").agg(F.max_by(F.struct("*"), "rule_id").alias("rule"))
+    rows = latest.select("rule.*").orderBy("rule_id").collect()
     return [Rule(r["column_path"], r["technique"], width_ms=r["width_ms"], amplitude=r["amplitude"],
                  token=r["token"], keep_last=r["keep_last"]) for r in rows]

@@ -1,9 +1,8 @@
 """Attach dimension attributes (owner profile, model catalogue) to readings.
 
 Joins are left joins on a key that is unique in the dimension, so every
-reading keeps exactly its row. A dimension is broadcast only after its row
-count has been checked against a bound; otherwise Spark's planner decides from
-measured sizes, and adaptive execution splits a hot fact key (one busy owner)
+reading keeps exactly its row. Spark's planner decides from measured sizes
+whether a dimension is broadcast, and adaptive execution splits a hot fact key (one busy owner)
 across tasks in a sort-merge join.
 """
 
@@ -14,28 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables at most this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` with a broadcast hint if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows' worth of counts, so it stays
-    cheap even when the dimension turns out to be large.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def attach(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-           columns: Sequence[tuple[str, str]], max_broadcast_rows: int | None = None) -> DataFrame:
+           columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Left-join ``columns`` ((dimension column, output name) pairs) of ``dim``
     onto ``fact`` where ``fact[fact_key] == dim[dim_key]`` exactly."""
     key = "__dim_key"
     d = dim.select(F.col(dim_key).alias(key), *[F.col(c).alias(o) for c, o in columns])
-    if max_broadcast_rows is not None:
-        d = bounded_broadcast(d, max_broadcast_rows)
     return fact.join(d, fact[fact_key] == d[key], "left").drop(key)
 
 
@@ -48,4 +32,4 @@ def enrich_readings(readings: DataFrame, owners: DataFrame, models: DataFrame) -
     """Readings plus owner tier, region and consent, and the model's catalogue
     type, battery life and discontinued flag (nulls where nothing matches)."""
     with_owner = attach(readings, owners, "userId", "user_id", OWNER_ATTRIBUTES)
-    return attach(with_owner, models, "model", "model", MODEL_ATTRIBUTES, max_broadcast_rows=100_000)
+    return attach(with_owner, models, "model", "model", MODEL_ATTRIBUTES)

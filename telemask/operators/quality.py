@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemask.functions.unit_model import branch_count
-from telemask.operators.enrich import bounded_broadcast
 from telemask.schema import BRANCHES, PRIMARY_LEAF, SENSOR_TYPES
 
 REQUIRED = ("id", "serialNumber", "sensorType", "model", "userId", "location", "unitModel",
@@ -54,7 +53,7 @@ def model_range_check(readings: DataFrame, models: DataFrame) -> DataFrame:
     """Readings of unknown models or with a measurement outside the model's
     published range (bounds inclusive; null bounds, null and NaN values flag
     nothing). Only non-motion readings carrying the branch their type names
-    are checked. The catalogue is broadcast after its size is checked."""
+    are checked."""
     st = F.col("sensorType")
     um = F.col("unitModel")
     has = F.lit(False)
@@ -62,7 +61,7 @@ def model_range_check(readings: DataFrame, models: DataFrame) -> DataFrame:
         has = F.when(st == tag, um[branch].isNotNull()).otherwise(has)
     rows = (readings.filter(st.isin(*PRIMARY_LEAF) & has)
             .select("id", "lastUpdated", "model", primary_value().alias("value")))
-    cat = bounded_broadcast(models.select(F.col("model").alias("m_model"), "range_min", "range_max"), 100_000)
+    cat = models.select(F.col("model").alias("m_model"), "range_min", "range_max")
     joined = rows.join(cat, rows["model"] == cat["m_model"], "left")
     v = F.col("value")
     usable = v.isNotNull() & ~F.isnan(v)

@@ -12,12 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemask.functions import privacy as P
-from telemask.operators.enrich import bounded_broadcast
-from telemask.session import shared_dir
+from telemask.session import scratch_path, shared_dir
 
-# Mapping tables (one row per quasi-identifier cell) up to this many rows are
-# broadcast when joined back to the readings.
-CELL_BROADCAST_ROWS = 2_000_000
 
 
 def k_anonymity_report(a: DataFrame, k: int, qi: tuple[str, ...] = ("location", "sensorType", "model")) -> DataFrame:
@@ -78,7 +74,9 @@ def k_anonymity_generalize(a: DataFrame, k: int) -> DataFrame:
     """
     cells = a.select(F.col("location").alias("l0"), "sensorType", "id").distinct()
     mapping = generalization_levels(cells, k)
-    mapping = bounded_broadcast(mapping, CELL_BROADCAST_ROWS).alias("m")
+    path = scratch_path(a.sparkSession, "location-levels")
+    mapping.write.parquet(path)  # so that its size is known when the join is planned
+    mapping = a.sparkSession.read.schema(mapping.schema).parquet(path).alias("m")
     r = a.alias("r")
     cond = F.col("r.location").eqNullSafe(F.col("m.l0")) & F.col("r.sensorType").eqNullSafe(F.col("m.sensorType"))
     return r.join(mapping, cond, "inner").select(

@@ -14,9 +14,9 @@ from telemask.functions.unit_model import flatten_readings
 from telemask.operators import anonymize as A
 from telemask.operators.enrich import enrich_readings
 from telemask.plans.sql_common import FLAT_READING_SQL, MASKED_LOCATION_SQL
-from telemask.schema import NOISED_PATHS
+from telemask.schema import NOISED_PATHS, READING_SCHEMA
 from telemask.session import scratch_path
-from telemask.sources.tables import read_table, spread, write_overwrite
+from telemask.sources.tables import read_table, write_overwrite
 
 TEST_SECRET = "fleet-secret"
 SCALED_AMPLITUDES = {
@@ -31,9 +31,8 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def readings_for_row_work(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings for queries whose cost is per row (hashing, noise, encoding):
-    a small table is spread over all task slots first (see ``spread``)."""
-    return spread(readings(spark, base_dir))
+    """Readings for queries whose cost is per row (hashing, noise, encoding)."""
+    return readings(spark, base_dir)
 
 
 def anonymized(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,13 +118,13 @@ def salted_pseudonymize(spark: SparkSession, base_dir: str, salt: str = TEST_SEC
 
 def policy_anonymize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings anonymized by the enabled sensor_readings rules of the policy table."""
-    rules = A.rules_from_table(read_table(spark, base_dir, "masking_policy"), "sensor_readings")
+    rules = A.rules_from_table(read_table(spark, base_dir, "masking_policy"), "sensor_readings", READING_SCHEMA)
     return flatten_readings(A.apply_policy(readings_for_row_work(spark, base_dir), rules))
 
 
 def anonymize_owners(spark: SparkSession, base_dir: str) -> DataFrame:
     """Owner profiles anonymized by the enabled owners rules of the policy table."""
-    rules = A.rules_from_table(read_table(spark, base_dir, "masking_policy"), "owners")
+    rules = A.rules_from_table(read_table(spark, base_dir, "masking_policy"), "owners", read_table(spark, base_dir, "owners").schema)
     return A.apply_policy(read_table(spark, base_dir, "owners"), rules)
 
 
@@ -196,7 +195,7 @@ def partitioned_anonymized_write(spark: SparkSession, base_dir: str, out_path: s
     # evenly sized files instead of funnelling it through one task.
     write_overwrite(tagged.hint("rebalance", "day", "sensorType"), out, partition_by=["day", "sensorType"])
     back = spark.read.parquet(out)
-    return flatten_readings(back.select(*a.columns, "day"))
+    return flatten_readings(back.select(*a.columns, F.col("day").cast("string").alias("day")))
 
 
 def noise_utility_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def validate_readings(spark: SparkSession, base_dir: str, out_path: str | None =
     tagged = Q.tag_validation(readings(spark, base_dir))
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
-    back = spark.read.parquet(out).filter(F.col("outcome") == "quarantine")
+    back = spark.read.schema(tagged.schema.add("outcome", "string")).parquet(out).filter(F.col("outcome") == "quarantine")
     return back.select("id", "lastUpdated", "reason")
 
 

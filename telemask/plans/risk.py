@@ -35,8 +35,9 @@ def hash_reversal_audit(spark: SparkSession, base_dir: str, candidates: int = 1_
     """Hashed ids, serials and owners recovered by enumerating sequential ids."""
     r = readings(spark, base_dir)
     hashes = r.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("field"), P.pseudonymize(c).alias("hash")) for c in ("id", "serialNumber", "userId")
-    ])).alias("h")).select("h.field", "h.hash").filter(F.col("hash").isNotNull()).distinct()
+        F.struct(F.lit(c).alias("field"), F.col(c).alias("raw")) for c in ("id", "serialNumber", "userId")
+    ])).alias("h")).select("h.field", "h.raw").filter(F.col("raw").isNotNull()).distinct().select(
+        "field", P.pseudonymize("raw").alias("hash"))
     return K.hash_reversal_audit(spark, hashes, candidates)
 
 

@@ -82,8 +82,11 @@ ID_COLUMNS = ("id", "serialNumber", "userId")
 # validation, not the reader, decides what to do about it.
 READING_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t, _ in READING_FIELDS])
 
-# Defaults for absent status / connectivity columns of a CSV feed file.
+# Values of absent status and connectivity columns.
 COLUMN_DEFAULTS = {"status": "active", "connectivity": "online"}
+# Cells of the columns that a CSV feed file may leave out.
+CELL_DEFAULTS = COLUMN_DEFAULTS | {"lastUpdated": "0", "createdAt": "0", "updatedAt": "0",
+                                   "batteryLevel": "", "manufacturer": "", "firmwareVersion": ""}
 
 # Flat projection of the union used in query results.
 FLAT_UNIT_MODEL_COLUMNS: tuple[str, ...] = ("unitModel_branches",) + tuple(

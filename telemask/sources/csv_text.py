@@ -29,6 +29,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "nullValue": _NO_NULL, "emptyValue": "", "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record", "columnPruning": "false",
+    "enforceSchema": "false",  # a file with another header fails instead of being read by position
 }
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemask.functions.unit_model import single_branch
-from telemask.schema import BRANCHES, COLUMN_DEFAULTS, READING_COLUMNS
+from telemask.schema import BRANCHES, CELL_DEFAULTS, READING_COLUMNS
 
 CELL_COLUMNS = READING_COLUMNS
 LONG_PATTERN = r"^[+-]?[0-9]+$"
@@ -112,6 +112,8 @@ def judge(df: DataFrame, cells: dict[str, Column], measurement: Column, complete
     The work is staged in three projections so the measurement is parsed once
     and only the member the sensor type names is examined.
     """
+    # Of repeated members of a JSON object, the last one counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     scalars = scalar_fields(cells)
     text = {c: unquote(cells[c]) for c in ("id", "serialNumber", "sensorType", "model", "userId",
                                           "location", "status", "connectivity")}
@@ -185,12 +187,12 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 
 def with_default_columns(lines: DataFrame) -> DataFrame:
-    """Add absent ``status`` / ``connectivity`` columns with their defaults.
+    """Add absent state and time columns with their defaults.
 
     Absent identity or measurement columns are added as null, so every line of
     such a file is rejected as ``cell_count``."""
     out = lines
     for c in CELL_COLUMNS:
         if c not in out.columns:
-            out = out.withColumn(c, F.lit(COLUMN_DEFAULTS.get(c)).cast("string"))
+            out = out.withColumn(c, F.lit(CELL_DEFAULTS.get(c)).cast("string"))
     return out

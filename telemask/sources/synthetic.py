@@ -17,7 +17,6 @@ from pyspark.sql import Window
 from telemask.functions.privacy import keyed_uniform
 from telemask.schema import BRANCHES, READING_COLUMNS
 
-MAX_MODELS = 100_000
 
 # Example street addresses for generated devices (invented).
 ADDRESSES = (
@@ -42,18 +41,24 @@ def _between(seed: int, field: str, lo: float, hi: float, digits: int) -> Column
     return F.round(F.lit(lo) + _u(seed, field) * F.lit(hi - lo), digits)
 
 
+def numbered(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` with its rows numbered from 0 in the order of ``key``: within each
+    range of keys, plus the number of rows in the ranges before."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, key).withColumn("__range", F.spark_partition_id())
+    before = ranged.groupBy("__range").count().select("__range", F.coalesce(F.sum("count").over(
+        Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy(key)) - 1
+    return ranged.withColumn(name, place).join(before, "__range").withColumn(
+        name, (F.col(name) + F.col("__before")).cast("int")).drop("__range", "__before")
+
+
 def synthetic_readings(spark: SparkSession, n: int, seed: int, now_ms: int, models: DataFrame) -> DataFrame:
     """``n`` readings (rows 1..n) with one branch each, the one its type names,
     and a model drawn from the ``models`` catalogue (its manufacturer kept
     unless drawn null)."""
-    # The catalogue is a fixed list of models; it is numbered in one task and
-    # broadcast, both only after its size has been checked.
-    n_models = models.limit(MAX_MODELS + 1).count()
-    if n_models > MAX_MODELS:
-        raise ValueError(f"model catalogue larger than {MAX_MODELS} rows")
-    cat = (models.select("model", F.col("manufacturer").alias("cat_manufacturer"))
-           .withColumn("model_idx", F.row_number().over(Window.orderBy("model")) - 1))
-    cat = F.broadcast(cat)
+    n_models = models.count()
+    cat = numbered(models.select("model", F.col("manufacturer").alias("cat_manufacturer")), "model", "model_idx")
     now = F.lit(now_ms).cast("bigint")
     base = spark.range(1, n + 1).withColumnRenamed("id", "row")
     sensor_type = _pick(seed, "sensorType", tuple(tag for _, tag, _ in BRANCHES))

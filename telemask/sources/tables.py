@@ -27,15 +27,3 @@ def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer input splits than the session has task
-    slots (a small table in one or two row groups) over all slots before
-    CPU-heavy per-row work such as hashing or parsing. An input with at least
-    as many splits as slots is returned unchanged, so large tables never get
-    an extra shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

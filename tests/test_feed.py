@@ -77,3 +77,46 @@ def test_export_lines_match_written_files(spark, small_dir, tmp_path):
     written = spark.read.text(out).filter(~F.col("value").startswith('"id",'))
     assert lines.select("line").exceptAll(written).count() == 0
     assert written.count() == lines.count()
+
+
+def feed_cells(**changed):
+    cells = {"id": "sensor-1", "serialNumber": "SN-0001", "sensorType": "light", "model": "LM", "userId": "user-1", "location": "1 Elm Way",
+             "unitModel": '{"LightIntensity":{"value":5.0,"unit":"lux"}}', "status": "active", "lastUpdated": "7", "batteryLevel": "50",
+             "connectivity": "offline", "manufacturer": "Norvik", "firmwareVersion": "1", "createdAt": "3", "updatedAt": "4"}
+    return cells | changed
+
+
+def test_each_column_with_a_default_may_be_absent(spark):
+    from telemask.sources import feed
+    expected = {"status": "active", "connectivity": "online", "lastUpdated": 0, "createdAt": 0, "updatedAt": 0,
+                "batteryLevel": None, "manufacturer": None, "firmwareVersion": None}
+    for name, value in expected.items():
+        cells = feed_cells(line_id="1")
+        del cells[name]
+        row = feed.normalize_feed_lines(feed.with_default_columns(spark.createDataFrame([cells]))).first()
+        assert row["reason"] is None and row[name] == value, name
+
+
+def test_the_last_of_repeated_json_members_counts(spark):
+    from telemask.sources import feed
+    cells = feed_cells(line_id="1", unitModel='{"LightIntensity":{"value":1.0,"value":2.0,"unit":"lux"}}')
+    row = feed.normalize_feed_lines(spark.createDataFrame([cells])).first()
+    assert row["reason"] is None and row["unitModel"]["LightIntensity"]["value"] == 2.0
+
+
+def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
+    import pytest
+    from telemask.sources.csv_text import read_feed_files
+    (tmp_path / "a.csv").write_text("id,location\nsensor-1,here\n")
+    (tmp_path / "b.csv").write_text("location,id\nthere,sensor-2\n")
+    with pytest.raises(Exception, match="header"):
+        read_feed_files(spark, str(tmp_path)).collect()
+
+
+def test_a_clean_or_empty_feed_has_no_rejects(spark, tmp_path):
+    from telemask.plans import ingest
+    lines = spark.createDataFrame([feed_cells(extra_cells="") | {"line_id": 1, "file_name": "f", "line_no": 2}])
+    lines = lines.withColumn("extra_cells", lines.extra_cells.try_cast("int").cast("string"))
+    for name, rows in (("clean", lines), ("empty", lines.limit(0))):
+        rows.write.parquet(f"{tmp_path}/{name}/csv_readings.parquet")
+        assert ingest.rejected_rows(spark, f"{tmp_path}/{name}").collect() == []

@@ -15,13 +15,10 @@ def test_anonymization_is_one_projection_without_python_or_shuffle(spark, small_
     assert "sha2" in p and "rand(" in p
 
 
-def test_spread_only_splits_small_inputs(spark, small_dir):
-    from telemask.sources.tables import spread
-    small = spark.read.parquet(f"{small_dir}/sensor_readings.parquet")
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = small.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
-    assert "Exchange" in plan(privacy.anonymize_readings(spark, small_dir))
+def test_anonymization_does_not_shuffle(spark, small_dir):
+    from telemask.plans import privacy
+    plan = privacy.anonymize_readings(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
 
 
 def test_reports_prune_columns_and_push_filters(spark, small_dir):

@@ -101,7 +101,7 @@ def test_policy_table_drives_rules(spark):
          (3, "sensor_readings", "location", "mask", None, None, "###", None, False)],
         "rule_id bigint, target_table string, column_path string, technique string, width_ms bigint, "
         "amplitude double, token string, keep_last int, enabled boolean")
-    rules = A.rules_from_table(policy, "sensor_readings")
+    rules = A.rules_from_table(policy, "sensor_readings", READING_SCHEMA)
     assert [r.path for r in rules] == ["id", "lastUpdated"]
     out = A.apply_policy(spark.createDataFrame([_reading()], READING_SCHEMA), rules).first()
     assert out.location == "1 A St, B, C" and out.lastUpdated == 1736121600000

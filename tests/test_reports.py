@@ -13,21 +13,21 @@ def _um(branch, rec):
 
 def five_readings(spark):
     rows = [
-        ("sensor-1", "SN-1001", "humidity", "H-Mod-X", "user-1", "100 Main St, Springfield, ST",
-         _um("Humidity", {"value": 45.2, "unit": "%"}), "active", 1736171000000, 78.4, "online", "SensorCorp", "v1.2",
-         1736169000000, 1736171000000),
-        ("sensor-2", "SN-2002", "airQuality", "AQ-Model-A", "user-2", "200 Air Rd, CleanTown, ST",
-         _um("AirQuality", {"co2Level": 399.9, "vocLevel": 0.15, "unit": "ppm"}), "active", 1736171100000, None,
-         "online", "AcmeAir", None, 1736168000000, 1736171100000),
-        ("sensor-3", "SN-3003", "light", "LX-Model-B", "user-3", "300 Bright Ave, LightCity, ST",
-         _um("LightIntensity", {"value": 1240.5, "unit": "lux"}), "active", 1736171200000, 50.0, "intermittent",
-         "BrightTech", "1.1.1", 1736169200000, 1736171200000),
-        ("sensor-4", "SN-4004", "motion", "MotionPro-1", "user-4", "400 Security Ln, SafeCity, ST",
-         _um("Motion", {"detected": True, "timestamp": 1736171300000}), "active", 1736171300000, 99.0, "online",
-         "MotionMaker", "2.0", 1736169300000, 1736171300000),
-        ("sensor-5", "SN-5005", "temperature", "T-Model-Z", "user-5", "500 Heat St, WarmTown, ST",
-         _um("Temperature", {"value": 22.1, "unit": "C"}), "active", 1736171400000, 12.5, "offline", None, None,
-         1736169400000, 1736171400000),
+        ("sensor-1", "SN-0101", "humidity", "HG-40", "user-1", "17 Linden Row, Oakfield, NW",
+         _um("Humidity", {"value": 61.5, "unit": "%"}), "active", 1741095800000, 33.25, "online", "Norvik", "3.1",
+         1741093800000, 1741095800000),
+        ("sensor-2", "SN-0102", "airQuality", "QA-7", "user-2", "4 Abbey Walk, Ferndale, NW",
+         _um("AirQuality", {"co2Level": 512.0, "vocLevel": 0.4, "unit": "ppm"}), "active", 1741095900000, None,
+         "online", "Pellard", None, 1741092800000, 1741095900000),
+        ("sensor-3", "SN-0103", "light", "LM-220", "user-3", "281 Birch Close, Holt, SE",
+         _um("LightIntensity", {"value": 870.0, "unit": "lux"}), "active", 1741096000000, 50.0, "intermittent",
+         "Osmo", "2.4", 1741094000000, 1741096000000),
+        ("sensor-4", "SN-0104", "motion", "PIR-3", "user-4", "36 Mill Yard, Thorpe, SE",
+         _um("Motion", {"detected": True, "timestamp": 1741096100000}), "active", 1741096100000, 81.0, "online",
+         "Tarn Works", "2.0", 1741094100000, 1741096100000),
+        ("sensor-5", "SN-0105", "temperature", "TH-12", "user-5", "9 Kiln Lane, Ashby, SE",
+         _um("Temperature", {"value": 18.75, "unit": "C"}), "active", 1741096200000, 7.5, "offline", None, None,
+         1741094200000, 1741096200000),
     ]
     return spark.createDataFrame(rows, READING_SCHEMA)
 
@@ -39,14 +39,14 @@ def _h(s):
 
 def test_five_readings_anonymized(spark):
     a = A.anonymize_readings(five_readings(spark)).orderBy("serialNumber").collect()
-    r1 = [r for r in a if r.serialNumber == _h("SN-1001")][0]
+    r1 = [r for r in a if r.serialNumber == _h("SN-0101")][0]
     assert r1.id == "75fcce4506e2b49c935ad64e43250abe43de607c55200dc94f52c7bf2e180e4d"
     assert r1.userId == "c6c289e49e9c05b2145860387b73bcb18df43fb09a1e4a4a9713c76c88bb541b"
     assert all(r.manufacturer == "REDACTED" for r in a)
-    assert all(r.lastUpdated == 1736168400000 for r in a)
-    assert sorted(r.createdAt for r in a)[0] == 1736164800000
+    assert all(r.lastUpdated == 1741093200000 for r in a)
+    assert sorted(r.createdAt for r in a)[0] == 1741089600000
     motion = [r for r in a if r.unitModel.Motion is not None][0]
-    assert motion.unitModel.Motion.timestamp == 1736171300000
+    assert motion.unitModel.Motion.timestamp == 1741096100000
 
 
 def test_five_readings_reports(spark):
@@ -57,9 +57,9 @@ def test_five_readings_reports(spark):
     conn = [tuple(r) for r in R.connectivity_counts(a).collect()]
     assert conn == [("intermittent", 1), ("offline", 1), ("online", 3)]
     loc = [tuple(r) for r in R.devices_by_location(a).collect()]
-    assert loc == [("xxxx Air Rd, CleanTown, ST", 1, 1, 1), ("xxxx Bright Ave, LightCity, ST", 1, 1, 0),
-                   ("xxxx Heat St, WarmTown, ST", 1, 1, 0), ("xxxx Main St, Springfield, ST", 1, 1, 1),
-                   ("xxxx Security Ln, SafeCity, ST", 1, 1, 1)]
+    assert loc == [("xxxx Abbey Walk, Ferndale, NW", 1, 1, 1), ("xxxx Birch Close, Holt, SE", 1, 1, 0),
+                   ("xxxx Kiln Lane, Ashby, SE", 1, 1, 0), ("xxxx Linden Row, Oakfield, NW", 1, 1, 1),
+                   ("xxxx Mill Yard, Thorpe, SE", 1, 1, 1)]
     types = [tuple(r) for r in R.devices_by_type(a).collect()]
     assert types == [(t, 1, 1) for t in ("airQuality", "humidity", "light", "motion", "temperature")]
     assert len(R.user_active_devices(a).collect()) == 5
@@ -73,7 +73,7 @@ def test_odd_rows(spark):
     a = A.anonymize_readings(spark.createDataFrame(rows, READING_SCHEMA))
     loc = {r.location: tuple(r)[1:] for r in R.devices_by_location(a).collect()}
     assert loc[None] == (1, 1, 1)
-    assert loc["xxxx Main St, Springfield, ST"] == (6, 5, 7)
+    assert loc["xxxx Linden Row, Oakfield, NW"] == (6, 5, 7)
     batt = {r.userId: r for r in R.battery_stats(a).collect()}
     assert _h("user-9") not in batt
     assert batt[_h("user-8")].avgBatteryLevel != batt[_h("user-8")].avgBatteryLevel
