@@ -42,7 +42,7 @@ from telemask.sources.tables import read_table
 MOST_REPEATS = 3
 BLOCK_WORDS = 1 << 14
 SHARD_WORDS = 1 << 27
-SLICE_DOCS = 1024
+SLICE_DOCS = 256
 WORD = r"[^\x20\x09-\x0D]+"
 
 
