@@ -105,8 +105,7 @@ def hash_reversal_audit(spark: SparkSession, hashes: DataFrame, candidates: int)
         F.struct(F.lit("userId").alias("field"), F.concat(F.lit("user-"), n.cast("string")).alias("value")),
     )).alias("c")).select("c.field", "c.value")
     hashed = cand.select("field", P.pseudonymize("value").alias("hash"), F.col("value").alias("recovered"))
-    found = hashed.join(hashes, ["field", "hash"], "left_semi")
-    return hashes.join(found, ["field", "hash"], "left").select("field", "hash", "recovered")
+    return hashes.join(hashed, ["field", "hash"], "left").select("field", "hash", "recovered")
 
 
 def linkage_key(address: Column) -> Column:

@@ -43,7 +43,7 @@ def hash_reversal_audit(spark: SparkSession, base_dir: str, candidates: int = 1_
 
 def reidentification_linkage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Anonymized owners linked to profiles through the masked address."""
-    a = readings(spark, base_dir).select(
+    a = readings(spark, base_dir).select("userId", "location").distinct().select(
         P.pseudonymize("userId").alias("userId"), P.mask_first_token("location").alias("location"))
     return K.reidentification_linkage(a, read_table(spark, base_dir, "owners"))
 

@@ -19,8 +19,8 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def build_session(master: str = "local[*]", app_name: str = "telemask",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings these jobs are written for: adaptive query
-    execution (partition coalescing and skew-join splitting), UTC session time
-    and the web UI off."""
+    execution (partition coalescing and skew-join splitting), UTC session time,
+    streaming state on disk rather than in memory, and the web UI off."""
     b = (SparkSession.builder.master(master).appName(app_name)
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")
@@ -28,7 +28,9 @@ def build_session(master: str = "local[*]", app_name: str = "telemask",
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
-         .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+         .config("spark.sql.streaming.stateStore.providerClass",
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions is not None:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():

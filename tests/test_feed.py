@@ -120,3 +120,17 @@ def test_a_clean_or_empty_feed_has_no_rejects(spark, tmp_path):
     for name, rows in (("clean", lines), ("empty", lines.limit(0))):
         rows.write.parquet(f"{tmp_path}/{name}/csv_readings.parquet")
         assert ingest.rejected_rows(spark, f"{tmp_path}/{name}").collect() == []
+
+
+def test_the_feed_job_keeps_rejected_lines_whole_and_sends_the_others(spark, tmp_path):
+    from telemask.plans import ingest
+    place = {"extra_cells": "", "file_name": "f"}
+    lines = spark.createDataFrame([feed_cells() | place | {"line_id": 1, "line_no": 2},
+                                   feed_cells(batteryLevel="full", id='"sensor-2"') | place | {"line_id": 2, "line_no": 3}])
+    lines = lines.withColumn("extra_cells", lines.extra_cells.try_cast("int").cast("string"))
+    sent = []
+    ingest.send_feed(lines, f"{tmp_path}/lines", lambda messages: sent.extend(messages.collect()))
+    assert [(bytes(m["key"]), m["topic"], m["offset"]) for m in sent] == [(b"sensor-1", "sensors", 1)]
+    rejected = spark.read.parquet(f"{tmp_path}/lines").filter("outcome = 'rejected'").collect()
+    assert [(r["line_id"], r["line_no"], r["reason"], r["cells"]["id"], r["cells"]["batteryLevel"]) for r in rejected] == [
+        (2, 3, "number", '"sensor-2"', "full")]
