@@ -91,6 +91,9 @@ def describe(token: str) -> list[float]:
             len(parts) == 4 and all(p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts), 14 <= len(digits) <= 19 and luhn(digits)]
 
 
+N_FEATURES = len(describe("0"))
+
+
 class Field:
     """The tokens of many documents as one graph: features, known labels and links."""
 
@@ -121,7 +124,7 @@ class Field:
                 for other in {last[key] for key in keys if key in last}:
                     self.skip.append((other, i))
                 last.update(dict.fromkeys(keys, i))
-        self.features = np.array(features, np.float32).reshape(len(self.doc), -1)
+        self.features = np.array(features, np.float32).reshape(len(self.doc), N_FEATURES)
 
 
 class Model:
@@ -184,7 +187,7 @@ def train(docs: DataFrame, sample_tokens: int = SAMPLE_TOKENS) -> Model:
 
     rows = docs.select("text").mapInArrow(examples, "place long, label int, before int, repeated int, features binary").orderBy("place", "features").limit(sample_tokens).toArrow()
     label = rows["label"].to_numpy()
-    x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(len(label), -1) if len(label) else np.zeros((0, len(describe("0"))), np.float32)
+    x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(len(label), N_FEATURES)
     w, wanted = np.zeros((x.shape[1], OTHER + 1)), np.eye(OTHER + 1)[label]
     for _ in range(400 if len(x) else 0):
         score = x @ w

@@ -144,6 +144,12 @@ def test_personal_data_is_found_where_the_rules_miss_it(spark):
     assert found[63] == found[64] == found[65] == []
 
 
+def test_texts_without_digits_hold_no_personal_data(spark):
+    docs = documents(spark, ["only words", None, "", "@"])
+    found = personal_data.find_personal_data(docs, personal_data.train(docs)).collect()
+    assert [r.spans for r in found] == [[]] * 4
+
+
 def test_scores_favour_predictable_texts(spark, odd_texts):
     got = {r.doc_id: r for r in language_model.backoff_scores(documents(spark, odd_texts)).collect()}
     assert got[1].log_score == got[2].log_score == 0 and got[1].n_words == 0
