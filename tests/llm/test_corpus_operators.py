@@ -49,6 +49,15 @@ def test_copies_in_a_chain_are_linked(spark):
     assert {c for _, c in found} == {0}
 
 
+def test_pairs_are_linked_within_families_of_similar_texts(spark):
+    common, texts = text(21, 300).split(), []
+    for i in range(80):  # two texts of one i are about 0.85 alike, others at most 0.7
+        own = text(1000 + i, 60).split()
+        texts += [" ".join(common + own), " ".join([*common[:100], *text(2000 + i, 21).split(), *common[121:], *own])]
+    found = dict(near_duplicates.near_duplicate_classes(documents(spark, texts)).collect())
+    assert found == {i: i // 2 * 2 for i in range(160)}
+
+
 def test_repeated_passages_match_a_plain_search(spark, odd_texts):
     def plain(texts):
         data, first = [(t or "").encode() for t in texts], {}
