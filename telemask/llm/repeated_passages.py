@@ -12,6 +12,10 @@ each exactly; strings never cross documents.
    are neighbours and the smallest doc_id that has each of them is known.
 4. The answers go back to the documents, whose covered bytes are cut.
 
+An anchor in a very common passage may have other text around it in every document.
+Above ``MOST_TEXTS``, each window around it is its own anchor, as a whole: these are
+dealt by their own hashes, so no task gets all the texts around one anchor.
+
 The suffix order comes from linear grouping. Suffixes with the same longest
 Lyndon prefix form a group; previous-smaller pointers give these prefixes in one
 pass, and the groups' order is that of the prefixes. Within a group, suffixes are
@@ -42,6 +46,8 @@ LENGTH = 50
 ANCHOR = 24
 #: Bytes of an anchor's hash that are compared between groups; a chance match only means a closer look.
 KEY_BYTES = 5
+#: About how many texts around one anchor are compared in one task.
+MOST_TEXTS = 1 << 12
 SPAN = LENGTH - ANCHOR + 1  # places for an anchor in a window; also a window's symbols with the anchor as one
 
 
@@ -92,15 +98,31 @@ class Runs:
         found = [(self.rows[a], runs_of(texts[a:b])) for a, b in stretches(texts)]
         self.first, self.last, self.place = (np.concatenate([at + own[k] for at, own in found]) for k in range(3))
         self.anchors, self.contexts = (np.concatenate([own[k] for _, own in found]) for k in (3, 4))
+        self.width = np.full(len(self.first), ANCHOR)
+
+    def split(self, anchors: np.ndarray) -> None:
+        """Replace each run around one of ``anchors`` by its windows, each of them its own anchor."""
+        some = np.isin(self.anchors, anchors)
+        if not some.any():
+            return
+        counts = (self.last - self.first + 1)[some]
+        at = np.repeat(self.first[some] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        prefix = prefix_hashes(self.data)
+        windows = slice_hashes(prefix, at, at + LENGTH)
+        new = (at, at, at, np.full(len(at), LENGTH), windows, context_hashes(prefix, at, at, at, at, windows))
+        self.first, self.last, self.place, self.width, self.anchors, self.contexts = (
+            np.concatenate([old[~some], own]) for old, own in zip((self.first, self.last, self.place, self.width, self.anchors, self.contexts), new))
 
     def distinct(self, parts: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
-        """The distinct anchors task by task, and which of them several documents have."""
+        """The distinct anchors task by task, with twice the binary logarithm of their
+        number of runs (rounded down), plus one if several documents have them."""
         order = np.argsort(self.anchors)
         keys, ids = self.anchors[order], self.owners()[order]
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
         several = np.maximum.reduceat(ids, first) != np.minimum.reduceat(ids, first) if len(first) else np.zeros(0, bool)
+        sizes = 2 * np.log2(np.diff(np.append(first, len(keys)))).astype(np.uint8) + several.astype(np.uint8)
         order, buckets = by_bucket(keys[first], parts)
-        return keys[first][order], several[order], buckets
+        return keys[first][order], sizes[order], buckets
 
     def owners(self) -> np.ndarray:
         return np.searchsorted(self.rows, self.first, "right") - 1
@@ -174,23 +196,27 @@ def first_documents(texts: list[str], windows: list[int], docs: list[int]) -> li
     return found
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
+def cut_repeats(docs: DataFrame, most_texts: int = MOST_TEXTS) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): the bytes it had, the removed byte
     spans (start, end; maximal) and the remaining bytes."""
     grouped, n = in_groups(docs)
 
     def anchors(table: pa.Table) -> pa.Table:
-        """Each group's distinct anchors; `shared` marks those that two of its documents have."""
+        """Each group's distinct anchors; `shared` tells how often it has them, see ``Runs.distinct``."""
         keys, shared, buckets = Runs(unpacked(table)[1]).distinct(n)
         return packed_table([(bucket, table["part"][0].as_py(), short(keys[a:b] >> np.uint64(24), KEY_BYTES), shared[a:b].tobytes())
                              for bucket, a, b in buckets], anchor_rows)
 
     def share(table: pa.Table) -> pa.Table:
-        """Which of a group's anchors several documents have, in the order asked."""
-        keys, shared = long(table["anchors"], KEY_BYTES), joined(table["shared"], bool).copy()
+        """Which of a group's anchors several documents have (1), and which have too many texts (2), in the order asked."""
+        keys, sizes = long(table["anchors"], KEY_BYTES), joined(table["shared"], np.uint8)
         order = np.argsort(keys)
-        again = np.concatenate([[False], keys[order][1:] == keys[order][:-1]])
-        shared[order[again | np.append(again[1:], False)]] = True
+        new = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]])[: len(keys)])
+        groups = np.diff(np.append(new, len(keys)))
+        several = (groups > 1) | (np.maximum.reduceat(sizes[order] & 1, new) > 0)
+        many = np.add.reduceat(np.int64(1) << (sizes[order] >> 1).astype(np.int64), new) > most_texts
+        shared = np.zeros(len(keys), np.uint8)
+        shared[order] = np.repeat(several * (1 + many), groups)
         ends = np.cumsum([len(s) for s in table["shared"].to_pylist()])
         return packed_table([(part, table["bucket"][0].as_py(), shared[a:b].tobytes())
                              for part, a, b in zip(table["part"].to_pylist(), np.append(0, ends[:-1]).tolist(), ends.tolist())], shared_rows)
@@ -201,10 +227,12 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             return packed_table([], context_rows)
         ids, texts = unpacked(table)
         runs = Runs(texts)
-        keys = np.sort(runs.distinct(n)[0][joined(shared.sort_by("bucket")["shared"], bool)])
+        found, state = runs.distinct(n)[0], joined(shared.sort_by("bucket")["shared"], np.uint8)
+        keys, split = np.sort(found[state > 0]), found[state > 1]
         if not len(keys):
             return packed_table([], context_rows)
-        some = np.flatnonzero(keys[np.searchsorted(keys, runs.anchors).clip(max=len(keys) - 1)] == runs.anchors)
+        runs.split(split)
+        some = np.flatnonzero((runs.width == LENGTH) | (keys[np.searchsorted(keys, runs.anchors).clip(max=len(keys) - 1)] == runs.anchors))
         order = np.argsort(runs.contexts[some])
         contexts = runs.contexts[some][order]
         new = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
@@ -212,11 +240,11 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         some = some[order][new]
         order, buckets = by_bucket(runs.anchors[some], n)
         some, ids, data, out = some[order], ids[order], runs.data.tobytes(), []
-        first, place, end = runs.first[some], runs.place[some], runs.last[some] + LENGTH
-        shape = np.stack([place - first, end - first - LENGTH, end - first - ANCHOR]).astype(np.uint8)
-        text = [data[a:p] + data[p + ANCHOR : b] for a, p, b in zip(first.tolist(), place.tolist(), end.tolist())]
-        return packed_table([(bucket, table["part"][0].as_py(), runs.anchors[some[a:b]].tobytes(), ids[a:b].tobytes(), shape[:, a:b].tobytes(), b"".join(text[a:b]))
-                             for bucket, a, b in buckets], context_rows)
+        first, place, end, width = runs.first[some], runs.place[some], runs.last[some] + LENGTH, runs.width[some]
+        shape = np.stack([place - first, end - first - LENGTH, end - first - width]).astype(np.uint8)
+        text = [data[a:p] + data[q:b] for a, p, q, b in zip(first.tolist(), place.tolist(), (place + width).tolist(), end.tolist())]
+        return packed_table([(bucket, table["part"][0].as_py(), runs.anchors[some[a:b]].tobytes(), ids[a:b].tobytes(), shape[:, a:b].tobytes(), b"".join(text[a:b]),
+                              b"" if i else split.tobytes()) for i, (bucket, a, b) in enumerate(buckets)], context_rows)
 
     def answer(table: pa.Table) -> pa.Table:
         """For each text around an anchor, the first document of each stretch of its windows."""
@@ -256,11 +284,13 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         cuts = np.searchsorted(np.repeat(sent, times), np.arange(table.num_rows + 1))
         keys = np.repeat(context, times)
         pack = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-        return pa.Table.from_arrays([column(table, "part"), pack(keys), pack(until[pick]), pack(first[pick])], names=["part", "contexts", "until", "docs"])
+        return pa.Table.from_arrays([column(table, "part"), pack(keys), pack(until[pick]), pack(first[pick]), column(table, "split")],
+                                    names=["part", "contexts", "until", "docs", "split"])
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, texts = unpacked(table)
         runs, ids = Runs(texts), doc_ids.to_numpy()
+        runs.split(joined(answers["split"], np.uint64))
         keys, until, first = joined(answers["contexts"], np.uint64), joined(answers["until"], np.uint8).astype(np.int64), joined(answers["docs"], np.int64)
         order = np.lexsort((until, keys))
         keys, until, first = keys[order], until[order], first[order]
@@ -285,14 +315,14 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     place = [("bucket", pa.int32()), ("part", pa.int64())]
     anchor_rows = pa.schema([*place, *((c, pa.binary()) for c in ("anchors", "shared"))])
-    context_rows = pa.schema([*place, *((c, pa.binary()) for c in ("anchors", "docs", "shapes", "texts"))])
+    context_rows = pa.schema([*place, *((c, pa.binary()) for c in ("anchors", "docs", "shapes", "texts", "split"))])
     shared_rows = pa.schema([("part", pa.int64()), ("bucket", pa.int32()), ("shared", pa.binary())])
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     shared = (grouped.groupBy("part").applyInArrow(anchors, "bucket int, part long, anchors binary, shared binary")
               .groupBy("bucket").applyInArrow(share, "part long, bucket int, shared binary"))
     around = grouped.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
-        surroundings, "bucket int, part long, anchors binary, docs binary, shapes binary, texts binary")
-    answers = around.groupBy("bucket").applyInArrow(answer, "part long, contexts binary, until binary, docs binary")
+        surroundings, "bucket int, part long, anchors binary, docs binary, shapes binary, texts binary, split binary")
+    answers = around.groupBy("bucket").applyInArrow(answer, "part long, contexts binary, until binary, docs binary, split binary")
     return grouped.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 

@@ -58,7 +58,8 @@ def test_pairs_are_linked_within_families_of_similar_texts(spark):
     assert found == {i: i // 2 * 2 for i in range(160)}
 
 
-def test_repeated_passages_match_a_plain_search(spark, odd_texts):
+@pytest.mark.parametrize("most_texts", [repeated_passages.MOST_TEXTS, 8])
+def test_repeated_passages_match_a_plain_search(spark, odd_texts, most_texts):
     def plain(texts):
         data, first = [(t or "").encode() for t in texts], {}
         for i, b in enumerate(data):
@@ -72,7 +73,8 @@ def test_repeated_passages_match_a_plain_search(spark, odd_texts):
             yield i, bytes(np.frombuffer(b, np.uint8)[~gone])
 
     texts = [*odd_texts, "z" * 300, "z" * 120, "ab" * 40 + "z" * 60]
-    got = {r.doc_id: bytes(r.kept) for r in repeated_passages.cut_repeats(documents(spark, texts)).collect()}
+    texts += [f"{text(i % 25, 9)} {text(30, 20)} {text(i, 9)}" for i in range(40, 80)]  # a passage with other text around it
+    got = {r.doc_id: bytes(r.kept) for r in repeated_passages.cut_repeats(documents(spark, texts), most_texts).collect()}
     assert got == dict(plain(texts))
     assert repeated_passages.cut_repeats(documents(spark, texts).limit(0)).count() == 0
 
