@@ -35,8 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token files in the cluster's shared folder; returns each document's place and checksum in them."""
-    return token_files.token_checksums(docs)
+    """Token files in the cluster's shared folder, in the training order in which the mix
+    is stored; returns each document's place and checksum in them."""
+    return token_files.token_checksums(docs, order=token_files.stored_order())
 
 
 STAGES = [

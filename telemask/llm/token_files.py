@@ -2,7 +2,8 @@
 
 Ids are written with one canonical Huffman code, made from the counts over the
 whole corpus and limited to ``LONGEST`` bits (more only if the vocabulary needs
-it). A block holds whole documents, in ascending doc_id order:
+it). A block holds whole documents, in ascending doc_id order
+unless another one is given:
 
     part, block   place in the order of the corpus
     doc_ids       the block's documents; counts: ids of each document
@@ -16,7 +17,7 @@ is stored beside the blocks as one code length per id. Both are Parquet tables,
 so any store that Spark reaches can hold them.
 
 Null texts count as empty; every document ends with ``END_ID``. Rows that repeat
-a doc_id are all stored, in the order of their texts.
+a doc_id are all stored; where the order has them in one place, by their texts.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -145,8 +146,14 @@ def unpack(data: bytes, checkpoints: np.ndarray, n: int, table: tuple[np.ndarray
     return out.T.ravel()[:n]
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
-    """Write ``path/code`` and ``path/blocks`` for all of ``docs`` (doc_id, text)."""
+def stored_order() -> Column:
+    """The place of each row in the files its table is read from."""
+    name = F.col("_metadata.file_name")
+    return F.struct(F.length(name).alias("digits"), name.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def write_token_files(docs: DataFrame, tokenizer: str, path: str, order: Column | None = None) -> None:
+    """Write ``path/code`` and ``path/blocks`` for all of ``docs`` (doc_id, text), by ``order`` or else by doc_id."""
     spark = docs.sparkSession
     lengths = code_lengths(count_ids(docs, tokenizer))
     codes = canonical_codes(lengths)
@@ -165,7 +172,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
                 ["part", "block", "doc_ids", "counts", "before", "n", "bits", "checkpoints"])
             before += len(ids)
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    placed = docs.select("doc_id", "text", (F.col("doc_id") if order is None else order).alias("place"))
+    (placed.repartitionByRange("place").sortWithinPartitions("place", "text").select("doc_id", "text")
      .mapInArrow(encode, f"part int, block int, doc_ids array<{id_type.simpleString()}>, counts array<long>, before long, n long, bits binary, checkpoints array<long>")
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 
@@ -198,11 +206,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                        lambda ids, edges: pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.astype(np.int32))))
 
 
-def token_checksums(docs: DataFrame, tokenizer: str | None = None, path: str | None = None) -> DataFrame:
+def token_checksums(docs: DataFrame, tokenizer: str | None = None, path: str | None = None, order: Column | None = None) -> DataFrame:
     """Write ``docs`` as token files (to a new folder in the shared one unless
     ``path`` is given), read them back and return each document's place and checksum."""
     path = path or scratch_path(docs.sparkSession, "tokens")
-    write_token_files(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), path)
+    write_token_files(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), path, order)
 
     def checksums(ids: np.ndarray, edges: np.ndarray) -> pa.Array:
         data = ids.astype("<u4")

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from telemask.llm import (decontamination, fingerprints, language_model, mixing, near_duplicates, personal_data,
                           repeated_passages, revisits, token_files, toxicity)
+from telemask.llm.storage import saved
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ner", "tus", "vo") for b in ("ra", "den", "sil", "pom", "x", "qui", "é")]
 
@@ -110,6 +112,12 @@ def test_tokens_survive_a_round_trip(spark, odd_texts):
         start += len(ids)
 
 
+def test_token_files_keep_the_order_of_the_mix(spark):
+    mix = mixing.mix_documents(documents(spark, [text(i, 50 + i) for i in range(60)]), shard_words=1000)
+    stored = corpus_pipeline.write_tokens(spark, saved(mix, "mix"), "").orderBy("start").collect()
+    assert [r.doc_id for r in stored] == [r.doc_id for r in mix.collect()]
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([0, *(2**k for k in range(30))])
     lengths = token_files.code_lengths(counts, 8)
