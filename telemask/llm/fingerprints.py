@@ -1,14 +1,15 @@
-"""Document fingerprints: every shingle hash below a fixed threshold.
+"""Document fingerprints: every shingle hash up to a fixed threshold.
 
 A sketch keeps the hashes of a text's five-word shingles that lie in the lowest
 ``1 / SCALE`` of all 64-bit values. Since the threshold is the same for all
 texts, a sketch grows with its text, the sketch of two texts together is the
 union of theirs, and the share of a short text's hashes found in a long one
-estimates how much of it the long one contains.
+estimates how much of it the long one contains. ``SCALE`` is 1, which keeps all
+hashes: any larger one leaves some short texts without a hash to compare.
 
 All of it is column expressions. A text of fewer than five words has one
-shingle; a null text counts as empty. A fingerprint also names the text's exact
-content, so texts too short to keep any hash are alike only if they are equal.
+shingle, one without words has none; a null text counts as empty. A fingerprint also
+names the text's exact content, so texts without words are alike only if they are equal.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from telemask.llm.storage import saved
 from telemask.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-SCALE = 8
-THRESHOLD = -(2**63) + 2**64 // SCALE
+SCALE = 1
+THRESHOLD = -(2**63) + 2**64 // SCALE - 1
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,12 +33,12 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def sketch(text: Column) -> Column:
-    """Ascending distinct shingle hashes below the threshold, as array<long>."""
+    """Ascending distinct shingle hashes up to the threshold, as array<long>."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     hashes = once(words, lambda w: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))),
+        F.slice(F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))), 1, F.size(w)),
         lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS))))
-    return F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < THRESHOLD)))
+    return F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h <= THRESHOLD)))
 
 
 def merged(a: Column, b: Column) -> Column:
@@ -61,21 +62,18 @@ def likeness(content_a: Column, a: Column, content_b: Column, b: Column) -> Colu
 
 
 def neighbours(docs: DataFrame) -> DataFrame:
-    """(doc_id, user_id, user_chars): each document and the one before it in descending
-    order of doc_id, with that one's length; the first one's is the last.
+    """(doc_id, user_id): each document and the one before it in descending order of
+    doc_id; the first one's is the last.
 
     Ids are ordered part by part; only one row for each part is ordered at once.
     """
-    ids = saved(docs.groupBy("doc_id").agg(F.max("n_chars").alias("n_chars")).repartitionByRange("doc_id")
-                .withColumn("part", F.spark_partition_id()), "ids")
-    of = lambda side: F.struct(side("doc_id").alias("doc_id"), side(F.struct("doc_id", "n_chars")).getField("n_chars").alias("n_chars"))
-    lowest = ids.groupBy("part").agg(of(F.min).alias("lowest"))
+    ids = saved(docs.select("doc_id").distinct().repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "ids")
+    lowest = ids.groupBy("part").agg(F.struct(F.min("doc_id").alias("doc_id")).alias("lowest"))
     around = Window.orderBy("part")
     edges = lowest.select("part", F.coalesce(F.lead("lowest").over(around), F.first("lowest").over(around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("above"))
-    above = F.lead(F.struct("doc_id", "n_chars")).over(Window.partitionBy("part").orderBy("doc_id"))
+    above = F.lead(F.struct("doc_id")).over(Window.partitionBy("part").orderBy("doc_id"))
     return (ids.withColumn("near", above).join(edges, "part")
-            .withColumn("user", F.coalesce("near", "above"))
-            .select("doc_id", F.col("user.doc_id").alias("user_id"), F.col("user.n_chars").alias("user_chars")))
+            .select("doc_id", F.coalesce("near", "above").getField("doc_id").alias("user_id")))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -87,16 +85,16 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     without a doc_id have no place in the order and are left out.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = saved(neighbours(texts.select("doc_id", F.char_length("text").cast("long").alias("n_chars"))), "order")
+    order = saved(neighbours(texts), "order")
     heads = texts.join(order, "doc_id").select(
-        F.col("user_id").alias("doc_id"), F.expr("left(text, int(user_chars div 2))").alias("head"),
-        F.xxhash64("text").alias("next_content"), sketch(F.col("text")).alias("next_kept"))
+        F.col("user_id").alias("doc_id"), F.col("text").alias("next_text"))
     n = F.char_length("text")
     edited = texts.join(heads, "doc_id").withColumn(
-        "edited", F.expr("concat(left(text, char_length(text) - char_length(text) div 2), left(head, int(char_length(text) div 2)))"))
+        "edited", F.expr("concat(left(text, char_length(text) - char_length(text) div 2), left(next_text, int(char_length(text) div 2)))"))
     kept = edited.select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                          F.xxhash64("text").alias("content"), sketch(F.col("text")).alias("kept"),
-                         F.xxhash64("edited").alias("edited_content"), sketch(F.col("edited")).alias("edited_kept"), "next_content", "next_kept")
+                         F.xxhash64("edited").alias("edited_content"), sketch(F.col("edited")).alias("edited_kept"),
+                         F.xxhash64("next_text").alias("next_content"), sketch(F.col("next_text")).alias("next_kept"))
     c = F.col
     return kept.select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(c("content"), c("kept")).alias("fingerprint"),

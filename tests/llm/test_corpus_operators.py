@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -180,11 +181,24 @@ def test_fingerprints_of_edited_texts(spark, odd_texts):
     got = {r.doc_id: r for r in fingerprints.edited_fingerprints(documents(spark, odd_texts)).collect()}
     assert got[0].fingerprint == got[3].fingerprint and got[1].fingerprint == got[2].fingerprint
     texts = [t or "" for t in odd_texts]
+
+    def pieces(t):
+        words = re.findall(r"[^\W_]+", t.lower())
+        return {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, min(len(words), 1)))}
+
     for i, own in enumerate(texts):
         half = len(own) // 2
         edited = own[: len(own) - half] + texts[i - 1][:half]
         assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-    assert 0.2 < got[10].near_edited < 0.8 and got[9].near_edited == 1.0  # a half is contained whole
+        a, b = pieces(own), pieces(edited)
+        assert got[i].near_edited == (1.0 if own == edited else len(a & b) / min(len(a), len(b)) if a and b else 0.0)
+    assert 0.2 < got[10].near_edited < 0.8 and 0.9999 < got[9].near_edited < 1.0  # a half is contained but for the word it is cut in
+
+
+def test_short_texts_are_alike_as_far_as_they_share_shingles(spark):
+    texts = [text(i, 24) for i in range(40)] + ["!!", "??"]
+    got = {r.doc_id: r for r in fingerprints.edited_fingerprints(documents(spark, texts)).collect()}
+    assert all(got[i].near_edited > 0.1 for i in range(40)) and got[41].near_next == 0
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
