@@ -31,10 +31,15 @@ MOST_WORDS = 800_000
 
 
 class WordTable:
-    """A hash table from 64-bit word hashes to numbers, looked up for many words at once."""
+    """A hash table from 64-bit word hashes to numbers, looked up for many words at once.
+    It grows before it is half full."""
 
     def __init__(self, size: int = 1 << 21):
-        self.keys, self.values, self.mask, self.count = np.zeros(size, np.uint64), np.zeros(size, np.int32), np.uint64(size - 1), 0
+        self.count = 0
+        self.resize(size)
+
+    def resize(self, size: int) -> None:
+        self.keys, self.values, self.mask = np.zeros(size, np.uint64), np.zeros(size, np.int32), np.uint64(size - 1)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The words' numbers, -1 for unknown ones."""
@@ -51,6 +56,10 @@ class WordTable:
         """Number new, distinct words on from the last."""
         numbers = np.arange(self.count, self.count + len(hashes), dtype=np.int32)
         self.count += len(hashes)
+        if 2 * self.count > len(self.keys):
+            old = self.keys != 0
+            hashes, numbers = np.concatenate([self.keys[old], hashes]), np.concatenate([self.values[old], numbers])
+            self.resize(1 << (4 * self.count).bit_length())
         at = hashes & self.mask
         while len(hashes):
             free = np.flatnonzero(self.keys[at] == 0)
@@ -101,13 +110,11 @@ class Encoder:
         except UnicodeEncodeError:
             return None
 
-    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and how many each has."""
+    def numbered_words(self, plain: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all texts' words, and each text's first word (and the count of all).
+        New words are encoded first, all in one batch."""
         if self.known.count > MOST_WORDS:
             self.forget()
-        plain = [self.plain(text) if text else b"" for text in texts]
-        whole = {i: np.array(self.library.encode(texts[i], add_special_tokens=False).ids, np.uint32)
-                 for i, text in enumerate(plain) if text is None}
         data = b"\n".join(text or b"" for text in plain) + b"\n"
         signs = np.frombuffer(data, np.uint8)
         kinds = CLASSES[signs]
@@ -122,11 +129,27 @@ class Encoder:
             new, where = np.unique(hashes[missing], return_index=True)
             self.learn(new, [data[first[i] : last[i]].decode("latin-1") for i in missing[where]])
             words[missing] = self.known.find(hashes[missing])
+        return words, np.searchsorted(first, np.cumsum([0, *(len(text or b"") + 1 for text in plain)]))
+
+    def lengths(self, texts: list[str | None]) -> np.ndarray:
+        """How many ids each text has."""
+        plain = [self.plain(text) if text else b"" for text in texts]
+        words, rows = self.numbered_words(plain)
+        counts = np.diff(np.concatenate([[0], np.cumsum(self.first[words + 1] - self.first[words])])[rows])
+        whole = [i for i, text in enumerate(plain) if text is None]
+        counts[whole] = [len(x) for x in self.library.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)]
+        return counts
+
+    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and how many each has."""
+        plain = [self.plain(text) if text else b"" for text in texts]
+        whole = {i: np.array(self.library.encode(texts[i], add_special_tokens=False).ids, np.uint32)
+                 for i, text in enumerate(plain) if text is None}
+        words, rows = self.numbered_words(plain)
         size = self.first[words + 1] - self.first[words]
         before = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.arange(before[-1]) + np.repeat(self.first[words] - before[:-1], size)]
-        rows = np.cumsum([0, *(len(text or b"") + 1 for text in plain)])
-        counts = np.diff(before[np.searchsorted(first, rows)])
+        counts = np.diff(before[rows])
         if whole:
             parts = np.split(ids, np.cumsum(counts)[:-1])
             for i, own in whole.items():
