@@ -136,3 +136,31 @@ def reidentification_linkage(a: DataFrame, owners: DataFrame) -> DataFrame:
         F.when(unique, F.col("first_candidate")).alias("linked_user_id"),
         F.coalesce(unique & (P.pseudonymize("first_candidate") == F.col("userId")), F.lit(False)).alias("correct"),
         F.when(F.col("candidates") > 0, F.lit(1.0) / F.col("candidates")).otherwise(F.lit(0.0)).alias("risk"))
+
+
+def _street_and_region(address: Column) -> list[Column]:
+    """The text before the first ', ' of a masked address, and that after the last one (null if there is none)."""
+    masked = P.mask_first_token(address)
+    return [F.substring_index(masked, ", ", 1).alias("street"),
+            F.when(F.instr(masked, ", ") > 0, F.substring_index(masked, ", ", -1)).alias("region")]
+
+
+def linkage_by_region_and_type(readings: DataFrame, owners: DataFrame) -> DataFrame:
+    """How well profiles name the users behind anonymized readings, per masked street, region, sensor type and model.
+
+    ``users`` readings' owners, ``profiles`` with the same street and region, ``linked`` users who have one of
+    these profiles, and ``risk``: the share of users named rightly if each is given one of the profiles at
+    random. Users meet only their own profiles and profiles are counted beforehand, so no pair of a user and a
+    stranger is ever made. Ids are compared raw: equal hashes mean equal ids.
+    """
+    group = ["street", "region", "sensorType", "model"]
+    users = readings.select(*_street_and_region(F.col("location")), "sensorType", "model", "userId").distinct()
+    profiles = owners.select(*_street_and_region(F.col("home_address"))[:1], F.col("region_code").alias("region"), "user_id")
+    own = profiles.distinct().select("street", "region", F.col("user_id").alias("userId"), F.lit(True).alias("own"))
+    linked = users.join(own, ["street", "region", "userId"], "left").groupBy(*group).agg(
+        F.count("userId").alias("users"), F.count("own").alias("linked"))
+    counted = profiles.groupBy("street", "region").agg(F.count("*").alias("profiles"))
+    n = F.coalesce("profiles", F.lit(0))
+    return linked.join(counted, ["street", "region"], "left").select(
+        *group, "users", n.alias("profiles"), "linked",
+        F.when((n > 0) & (F.col("users") > 0), F.col("linked") / (F.col("users") * n)).otherwise(0.0).alias("risk"))

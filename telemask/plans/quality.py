@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemask.operators import quality as Q
+from telemask.operators.outliers import measurement_outliers as find_outliers
 from telemask.plans.privacy import readings
 from telemask.session import scratch_path
 from telemask.sources.tables import read_table
@@ -29,8 +30,26 @@ def model_range_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.model_range_check(readings(spark, base_dir), read_table(spark, base_dir, "device_models"))
 
 
+def measurement_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measurements more than three standard deviations off their device's last three days."""
+    return find_outliers(readings(spark, base_dir))
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
+MEASUREMENT_OUTLIERS_SQL = """
+WITH m AS (SELECT DISTINCT id, sensorType, lastUpdated,
+    CASE sensorType WHEN 'airQuality' THEN unitModel.AirQuality.unit WHEN 'humidity' THEN unitModel.Humidity.unit
+      WHEN 'light' THEN unitModel.LightIntensity.unit WHEN 'temperature' THEN unitModel.Temperature.unit END AS unit,
+    CASE sensorType WHEN 'airQuality' THEN unitModel.AirQuality.co2Level WHEN 'humidity' THEN unitModel.Humidity.value
+      WHEN 'light' THEN unitModel.LightIntensity.value WHEN 'temperature' THEN unitModel.Temperature.value END AS value
+  FROM sensor_readings),
+h AS (SELECT *, count(*) OVER w AS history, avg(value) OVER w AS mean, stddev_samp(value) OVER w AS sd, min(value) OVER w < max(value) OVER w AS differ
+  FROM m WHERE value IS NOT NULL AND NOT isnan(value)
+  WINDOW w AS (PARTITION BY id, sensorType, unit ORDER BY lastUpdated RANGE BETWEEN 259200000 PRECEDING AND 1 PRECEDING))
+SELECT id, sensorType, unit, lastUpdated, value, history, mean, (value - mean) / sd AS deviation
+FROM h WHERE history >= 10 AND differ AND abs(value - mean) > 3 * sd"""
+
 VALIDATE_READINGS_SQL = """
 SELECT id, lastUpdated, reason FROM (
   SELECT r.id, r.lastUpdated,

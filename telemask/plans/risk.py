@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from telemask.functions import privacy as P
 from telemask.operators import risk as K
+from telemask.operators.audit import policy_audit
+from telemask.plans.jobs import anonymize_to_table
 from telemask.plans.privacy import readings
+from telemask.session import scratch_path
 from telemask.sources.tables import read_table
 
 
@@ -48,8 +51,34 @@ def reidentification_linkage(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.reidentification_linkage(a, read_table(spark, base_dir, "owners"))
 
 
+def linkage_by_region_and_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk that owner profiles name the users of a street, region, sensor type and model."""
+    return K.linkage_by_region_and_type(readings(spark, base_dir), read_table(spark, base_dir, "owners"))
+
+
+def anonymization_policy_audit(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the anonymized readings, then audit the written table against the policy."""
+    out, raw = out_path or scratch_path(spark, "audited"), readings(spark, base_dir)
+    anonymize_to_table(raw, out)
+    return policy_audit(spark.read.parquet(out), raw, read_table(spark, base_dir, "masking_policy"), "sensor_readings")
+
+
 # Reference SQL (DuckDB, over views named after the tables).
 
+LINKAGE_BY_REGION_AND_TYPE_SQL = """
+WITH m AS (SELECT DISTINCT userId, sensorType, model, CASE WHEN strpos(location, ' ') = 0 THEN 'xxxx'
+    ELSE 'xxxx' || substr(location, strpos(location, ' ')) END AS l FROM sensor_readings),
+a AS (SELECT DISTINCT userId, sensorType, model, string_split(l, ', ')[1] AS street,
+    CASE WHEN contains(l, ', ') THEN string_split(l, ', ')[-1] END AS region FROM m),
+o AS (SELECT user_id, region_code AS region, string_split(CASE WHEN strpos(home_address, ' ') = 0 THEN 'xxxx'
+    ELSE 'xxxx' || substr(home_address, strpos(home_address, ' ')) END, ', ')[1] AS street FROM owners)
+SELECT street, region, sensorType, model, users, profiles, linked,
+  CASE WHEN profiles = 0 THEN 0.0 ELSE linked / (users * profiles) END AS risk
+FROM (SELECT street, region, sensorType, model, count(*) AS users,
+    (SELECT count(*) FROM o WHERE o.street = a.street AND o.region = a.region) AS profiles,
+    count_if(EXISTS (SELECT 1 FROM o WHERE o.street = a.street AND o.region = a.region AND o.user_id = a.userId)) AS linked
+  FROM a GROUP BY ALL)"""
+
 K_ANONYMITY_REPORT_SQL = """
 SELECT CASE WHEN strpos(r.location, ' ') = 0 THEN 'xxxx' ELSE 'xxxx' || substr(r.location, strpos(r.location, ' ')) END
     AS location, r.sensorType, r.model, count(DISTINCT r.id) AS devices, count(*) AS readings

@@ -51,6 +51,8 @@ CASES = [
     (jobs.report_suite, jobs.REPORT_GROUP_COUNTS_SQL),
     (risk.k_anonymity_report, risk.K_ANONYMITY_REPORT_SQL),
     (risk.k_anonymity_generalize, risk.K_ANONYMITY_GENERALIZE_SQL),
+    (risk.linkage_by_region_and_type, risk.LINKAGE_BY_REGION_AND_TYPE_SQL),
+    (quality.measurement_outliers, quality.MEASUREMENT_OUTLIERS_SQL),
 ]
 
 ORDERED = {fleet.devices_by_location, fleet.battery_stats, fleet.connectivity_counts,
