@@ -73,7 +73,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def rule_spans(text: str) -> list[Span]:
     """What the fixed rules find, by start and then kind."""
     found = [(a, 0, b) for a, b in emails(text)]
-    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = digits_of(m[0])
         if 14 <= len(digits) <= 19 and luhn(digits):
