@@ -68,21 +68,31 @@ def write_feed_files(cells: DataFrame, path: str) -> None:
     cells.select(*READING_COLUMNS).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def header_of(spark: SparkSession, path: str) -> list[str]:
-    """Column names of a feed file (or folder of files sharing one header)."""
+def header_of(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """Column names of a feed file (or of files sharing one header)."""
     return spark.read.options(header="true", quote='"', escape="\\").csv(path).columns
 
 
-def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read feed CSV files whose columns are found by header name.
+def files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
+    """The feed files of a folder in groups that share one header line. Headers are found by all tasks at once."""
+    lines = spark.read.text(folder).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
+                                           F.monotonically_increasing_id().alias("place"))
+    headers = lines.filter("at = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
+    return [row["files"] for row in groups.collect()]
+
+
+def read_feed_files(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+    """Read feed CSV files that share one header; columns are found by name.
 
     Blank cells stay '', cells missing from a short line are null, and a line
     with the wrong number of cells is flagged in ``extra_cells`` (non-null).
     Columns absent from the header are added later by
-    :func:`telemask.sources.feed.with_default_columns`.
+    :func:`telemask.sources.feed.with_default_columns`. Where no cell holds a line
+    break, ``multi_line=False`` lets several tasks read one large file.
     """
-    names = header_of(spark, path)
+    names = header_of(spark, path[0] if isinstance(path, list) else path)
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names]
                           + [T.StructField("_corrupt_record", T.StringType(), True)])
-    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**READ_OPTIONS | {"multiLine": str(multi_line).lower()}).schema(schema).csv(path)
     return df.withColumnRenamed("_corrupt_record", "extra_cells")
