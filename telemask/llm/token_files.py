@@ -17,7 +17,7 @@ is stored beside the blocks as one code length per id. Both are Parquet tables,
 so any store that Spark reaches can hold them.
 
 Null texts count as empty; every document ends with ``END_ID``. Rows that repeat
-a doc_id are all stored; where the order has them in one place, by their texts.
+a doc_id are all stored; where the order has them in one place, by their ids.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from telemask.llm.storage import saved
 from telemask.llm.text import pieces
 from telemask.llm.tokens import encoder
 from telemask.session import scratch_path
@@ -50,18 +52,40 @@ def document_ids(texts: pa.Array, tokenizer: str) -> tuple[np.ndarray, np.ndarra
     return np.insert(ids, np.cumsum(counts), END_ID), counts + 1
 
 
-def count_ids(docs: DataFrame, tokenizer: str) -> np.ndarray:
+def binary_parts(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Slices of an array, one binary value each."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer((edges * data.itemsize).astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, place, ids): every text's ids as 32-bit integers, or 16-bit ones if the vocabulary allows it."""
+    kind = id_kind(tokenizer)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            ids, counts = document_ids(batch["text"], tokenizer)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["place"], binary_parts(ids.astype(kind), np.append(0, np.cumsum(counts)))], ["doc_id", "place", "ids"])
+
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["place"], T.StructField("ids", T.BinaryType())])
+    return docs.select("doc_id", "place", "text").mapInArrow(encode, schema)
+
+
+def id_kind(tokenizer: str) -> str:
+    return "<u2" if encoder(tokenizer).library.get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def count_ids(documents: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs in the whole corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(END_ID + 1, np.int64)
-        for batch in pieces(batches):
-            own = np.bincount(document_ids(batch["text"], tokenizer)[0], minlength=len(total))
+        for batch in batches:
+            own = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind), minlength=len(total))
             own[: len(total)] += total
             total = own
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["id", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    rows = documents.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(max(rows["id"].to_pylist(), default=0) + 1, np.int64)
     out[rows["id"].to_numpy()] = rows["n"].to_numpy()
     return out
@@ -154,16 +178,19 @@ def stored_order() -> Column:
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, order: Column | None = None) -> None:
     """Write ``path/code`` and ``path/blocks`` for all of ``docs`` (doc_id, text), by ``order`` or else by doc_id."""
-    spark = docs.sparkSession
-    lengths = code_lengths(count_ids(docs, tokenizer))
+    spark, kind = docs.sparkSession, id_kind(tokenizer)
+    # Texts are encoded once; what follows reads, counts and sorts only their ids.
+    documents = saved(encoded(docs.select("doc_id", "text", (F.col("doc_id") if order is None else order).alias("place")), tokenizer), "ids")
+    lengths = code_lengths(count_ids(documents, kind))
     codes = canonical_codes(lengths)
     spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").write.parquet(f"{path}/code")
     id_type = docs.schema["doc_id"].dataType
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for block, batch in enumerate(pieces(batches)):
-            ids, counts = document_ids(batch["text"], tokenizer)
+        for block, batch in enumerate(pieces(batches, "ids")):
+            documents = batch["ids"].to_pylist()
+            ids, counts = np.frombuffer(b"".join(documents), kind), np.array([len(d) for d in documents]) // np.dtype(kind).itemsize
             bits, checkpoints = pack(ids, codes, lengths)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([block], pa.int32()),
@@ -172,9 +199,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, order: Column
                 ["part", "block", "doc_ids", "counts", "before", "n", "bits", "checkpoints"])
             before += len(ids)
 
-    placed = docs.select("doc_id", "text", (F.col("doc_id") if order is None else order).alias("place"))
-    (placed.repartitionByRange("place").sortWithinPartitions("place", "text").select("doc_id", "text")
-     .mapInArrow(encode, f"part int, block int, doc_ids array<{id_type.simpleString()}>, counts array<long>, before long, n long, bits binary, checkpoints array<long>")
+    (documents.repartitionByRange("place").sortWithinPartitions("place", "ids").select("doc_id", "ids")
+     .mapInArrow(write, f"part int, block int, doc_ids array<{id_type.simpleString()}>, counts array<long>, before long, n long, bits binary, checkpoints array<long>")
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 
 
