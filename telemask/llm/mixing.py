@@ -6,7 +6,8 @@ others by weight. A source's documents lie in an order permuted by a hash of
 doc_id. The mix takes whole passes over that order and then its beginning, so
 the source gives its target to the word and only one document is cut.
 
-The passes are dealt to output shards in blocks of ``BLOCK_WORDS`` words. A
+The passes are dealt to output shards in blocks of ``BLOCK_WORDS`` words (fewer in
+a small corpus, so that every shard gets some, and more in one of trillions). A
 splitting tree halves the shards again and again and draws how many of each
 source's blocks go left from a multivariate hypergeometric distribution: every
 shard is a fair sample of the whole mix, and the quotas add up exactly. Within
@@ -42,6 +43,10 @@ from telemask.sources.tables import read_table
 MOST_REPEATS = 3
 BLOCK_WORDS = 1 << 14
 SHARD_WORDS = 1 << 27
+#: Output shards of a small corpus; larger ones have one per SHARD_WORDS.
+LEAST_SHARDS = 64
+#: Blocks that can be drawn from at once.
+MOST_BLOCKS = 1 << 29
 SLICE_DOCS = 256
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -55,6 +60,7 @@ class Share:
     rest: int
     blocks: int
     last_blocks: int
+    block_words: int
     until: np.ndarray | None = None  # of its permuted blocks, where each shard's stretch ends
 
 
@@ -89,14 +95,15 @@ def repeating_weights(sources: list[str | None]) -> list[float]:
 
 def plan_shares(sizes: dict[str | None, int], weigh: Callable[[list[str | None]], list[float]], shard_words: int, seed: int) -> dict[str | None, Share]:
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    shares = {}
+    shares, total = {}, sum(sizes.values())
+    block = max(1, min(BLOCK_WORDS, total // LEAST_SHARDS**2), math.ceil(total / (MOST_BLOCKS // 2)))
     for name, target in zip(names, targets([sizes[n] for n in names], weigh(names))):
         size, words = sizes[name], round(target)
         passes, rest = divmod(words, size) if size else (0, 0)
-        shares[name] = Share(size, target, passes, rest, math.ceil(size / BLOCK_WORDS), math.ceil(rest / BLOCK_WORDS))
+        shares[name] = Share(size, target, passes, rest, math.ceil(size / block), math.ceil(rest / block), block)
     if names:
         blocks = np.array([s.passes * s.blocks + s.last_blocks for s in shares.values()], np.int64)
-        shards = max(1, math.ceil(sum(sizes.values()) / shard_words))
+        shards = max(1, min(LEAST_SHARDS, int(blocks.sum())), math.ceil(total / shard_words))
         for share, until in zip(shares.values(), np.cumsum(split_quotas(blocks, shards, np.random.default_rng(seed)), axis=0).T):
             share.until = until
     return shares
@@ -143,7 +150,7 @@ def plan_mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] =
                     words = size[own] if k < share.passes else np.clip(share.rest - start[own], 0, size[own])
                     hit = np.flatnonzero(words)
                     if len(hit):
-                        block = permuted(k * share.blocks + start[own][hit] // BLOCK_WORDS, n)
+                        block = permuted(k * share.blocks + start[own][hit] // share.block_words, n)
                         shard = np.searchsorted(share.until, block, "right")
                         place = key[own][hit] ^ np.int64(k * 0x5851F42D4C957F2D % 2**63)
                         for i, *t in zip(own[hit].tolist(), words[hit].tolist(), shard.tolist(), place.tolist()):
@@ -189,4 +196,5 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is taken when sources are mixed 5 : 2 : 1."""
     return plan_mix(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target",
-        F.aggregate("takes", F.lit(0).cast("long"), lambda total, take: total + take["words"]).alias("taken"))
+        F.aggregate("takes", F.lit(0).cast("long"), lambda total, take: total + take["words"]).alias("taken"),
+        F.col("takes.shard").alias("shards"))
