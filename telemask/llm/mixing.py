@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telemask.llm.storage import saved
+from telemask.llm.storage import row_key, saved
 from telemask.llm.text import pieces
 from telemask.sources.tables import read_table
 
@@ -166,11 +166,13 @@ def plan_mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] =
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, with the columns of ``docs``: a row for each time a document is
-    taken, the cut one shortened, shard by shard and shuffled within each."""
-    plan = plan_mix(docs, **options).filter(F.size("takes") > 0).select(
+    taken, the cut one shortened, shard by shard and shuffled within each.
+
+    Different texts that share a doc_id, or have none, are planned on their own."""
+    plan = plan_mix(docs.select(row_key(docs).alias("doc_id"), "source", "text"), **options).filter(F.size("takes") > 0).select(
         F.col("doc_id").alias("planned_id"), F.struct("size", "takes").alias("mix_plan"))
     names = docs.columns
-    held = docs.select(F.col("doc_id").alias("held_id"), "text", F.struct(*[docs[c] for c in names if c != "text"]).alias("rest"))
+    held = docs.select(row_key(docs).alias("held_id"), "text", F.struct(*[docs[c] for c in names if c != "text"]).alias("rest"))
     rows = held.join(plan, F.col("held_id") == F.col("planned_id")).select(
         "text", "rest", F.col("mix_plan.size").alias("size"), F.explode("mix_plan.takes").alias("take"))
 

@@ -45,6 +45,16 @@ def test_near_duplicates_share_a_class(spark, odd_texts):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_rows_without_or_with_repeated_ids_are_documents_of_their_own(spark):
+    """Different texts stay when near copies go and when sources are mixed; real copies go once."""
+    rows = [(None, text(31, 80)), (None, text(32, 80)), (5, text(33, 80)), (5, text(34, 80)), (5, text(34, 80)), (3, text(34, 80)), (9, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    kept = near_duplicates.keep_one_of_each_class(docs).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {*rows[:3], rows[5], rows[6]} and len(kept) == 5
+    mixed = mixing.mix_documents(docs).collect()
+    assert {(r.doc_id, r.text) for r in mixed} == set(rows[:6]) and len(mixed) == 6
+
+
 def test_copies_in_a_chain_are_linked(spark):
     words = text(7, 300).split()
     chain = [" ".join([*("new%d" % j for j in range(8 * i)), *words[8 * i :]]) for i in range(8)]
