@@ -65,8 +65,9 @@ def generalization_levels(cells: DataFrame, k: int, levels: int = 4) -> DataFram
     return settled
 
 
-def k_anonymity_generalize(a: DataFrame, k: int) -> DataFrame:
-    """Each settled reading with its generalized location and level.
+def with_generalized_location(a: DataFrame, k: int) -> DataFrame:
+    """The readings whose location could be settled, with all their columns: ``location`` is
+    the generalized one and ``level`` says how far it went.
 
     ``a`` holds anonymized readings (masked location, raw or hashed id). The
     level search runs on distinct (location, type, device) triples, which is
@@ -80,10 +81,15 @@ def k_anonymity_generalize(a: DataFrame, k: int) -> DataFrame:
     r = a.alias("r")
     cond = F.col("r.location").eqNullSafe(F.col("m.l0")) & F.col("r.sensorType").eqNullSafe(F.col("m.sensorType"))
     return r.join(mapping, cond, "inner").select(
-        "r.id", "r.lastUpdated", "r.sensorType", F.col("m.location").alias("location"),
+        *[F.col("m.location" if c == "location" else f"r.{c}").alias(c) for c in a.columns],
         F.col("m.level").cast("int").alias("level"))
 
 
+def k_anonymity_generalize(a: DataFrame, k: int) -> DataFrame:
+    """Each settled reading with its generalized location and level."""
+    return with_generalized_location(a.select("id", "lastUpdated", "sensorType", "location"), k)
+
+
 def serial_candidate(n: Column) -> Column:
     """'SN-' and n zero-padded to at least four digits."""
     digits = n.cast("string")
