@@ -5,74 +5,37 @@ a device, or between its last reading and the newest one of all devices. Reading
 count at their own time however late they arrive, so a late one may shorten a
 silence, split it or remove it.
 
-Per device the stream keeps the spans that are free of silence, as their first and
-last readings. A reading within a span changes nothing, and one outside extends,
-joins or adds spans, so no other reading has to be remembered. Each task first
-reduces its own readings to spans, which keeps busy devices small.
+Time is divided into slots of one ``allowance``. No silence fits between two readings
+of the same slot, so per device and slot the stream keeps just the first and the last
+one. Silences are the long times from one slot's last reading to the next slot's first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from telemask.streaming.changes import read_newest, write_changes
 
 DAY_MS = 86_400_000
 
 
-def joined_spans(begin: np.ndarray, end: np.ndarray, allowance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spans of one device, ascending, with those put together that no silence parts."""
-    order = np.argsort(begin, kind="stable")
-    begin, end = begin[order], np.maximum.accumulate(end[order])
-    apart = begin[1:] - end[:-1] > allowance
-    return begin[np.append(True, apart)], end[np.append(apart, True)]
-
-
-def spans_per_task(allowance: int):
-    def reduce(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [(device, *span) for device, times in frame.groupby("id")["lastUpdated"]
-                     for span in zip(*joined_spans(times.to_numpy(), times.to_numpy(), allowance))]
-            yield pd.DataFrame(found, columns=["id", "first_ms", "last_ms"])
-
-    return reduce
-
-
-def keep_spans(allowance: int):
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        begin, end = (np.array(times, np.int64) for times in (state.get if state.exists else ([], [])))
-        for frame in frames:
-            begin, end = joined_spans(np.append(begin, frame["first_ms"]), np.append(end, frame["last_ms"]), allowance)
-        state.update((begin.tolist(), end.tolist()))
-        yield pd.DataFrame({"id": [key[0]], "first_ms": [begin.tolist()], "last_ms": [end.tolist()]})
-
-    return update
-
-
 def watch_silences(readings: DataFrame, path: str, checkpoint: str, allowance: int = DAY_MS,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Keep the spans of all devices current in ``path`` (readings without id or time are ignored)."""
-    spans = (readings.select("id", "lastUpdated").dropna()
-             .mapInPandas(spans_per_task(allowance), "id string, first_ms bigint, last_ms bigint"))
-    kept = spans.groupBy("id").applyInPandasWithState(
-        keep_spans(allowance), "id string, first_ms array<bigint>, last_ms array<bigint>",
-        "first_ms array<bigint>, last_ms array<bigint>", "update", GroupStateTimeout.NoTimeout)
+    """Keep each device's first and last reading of every slot current in ``path`` (readings without id or time are ignored)."""
+    time = F.col("lastUpdated")
+    slot = (time - F.pmod(time, F.lit(allowance + 1))).alias("slot")
+    kept = (readings.select("id", "lastUpdated").dropna().groupBy("id", slot)
+            .agg(F.min("lastUpdated").alias("first_ms"), F.max("lastUpdated").alias("last_ms")))
     return write_changes(kept, path, checkpoint, trigger or {"availableNow": True})
 
 
 def current_silences(spark: SparkSession, path: str, allowance: int = DAY_MS) -> DataFrame:
     """All silences known by now: id, silent_from, resumed_at (null while it lasts), silence_ms."""
-    spans = read_newest(spark, path, "id")
-    newest = spans.agg(F.max(F.element_at("last_ms", -1))).first()[0]
-    silences = F.arrays_zip(F.col("last_ms").alias("silent_from"),
-                            F.slice("first_ms", F.lit(2), F.size("first_ms")).alias("resumed_at"))  # one shorter: null for the last
-    return (spans.select("id", F.inline(silences))
+    slots = read_newest(spark, path, "id", "slot")
+    newest = spark.read.parquet(path).agg(F.max("last_ms")).first()[0]
+    resumed = F.lead("first_ms").over(Window.partitionBy("id").orderBy("slot"))
+    return (slots.select("id", F.col("last_ms").alias("silent_from"), resumed.alias("resumed_at"))
             .withColumn("silence_ms", F.coalesce("resumed_at", F.lit(newest)) - F.col("silent_from"))
             .filter(F.col("silence_ms") > allowance))
