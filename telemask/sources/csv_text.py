@@ -32,6 +32,9 @@ READ_OPTIONS = {
     "enforceSchema": "false",  # a file with another header fails instead of being read by position
 }
 
+#: A cell may hold line breaks, so one task reads a whole file; more rows go to further files.
+ROWS_PER_FILE = 200_000
+
 
 def export_cells(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 15 reading columns as feed text cells (null stays null): numbers
@@ -64,8 +67,9 @@ def export_lines(readings: DataFrame) -> DataFrame:
 
 
 def write_feed_files(cells: DataFrame, path: str) -> None:
-    """Write text cells as feed CSV files (overwriting the folder)."""
-    cells.select(*READING_COLUMNS).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write text cells as feed CSV files of at most ROWS_PER_FILE rows (overwriting the folder)."""
+    (cells.select(*READING_COLUMNS).write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+     .options(**WRITE_OPTIONS).csv(path))
 
 
 def header_of(spark: SparkSession, path: str | list[str]) -> list[str]:

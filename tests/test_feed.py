@@ -64,6 +64,15 @@ def test_accepted_and_rejected_partition_the_feed(spark, odd_dir):
     assert acc.join(rej, "line_id").count() == 0
 
 
+def test_large_exports_are_split_into_files(spark, small_dir, tmp_path, monkeypatch):
+    from telemask.sources import csv_text
+    monkeypatch.setattr(csv_text, "ROWS_PER_FILE", 100)
+    cells = csv_text.export_cells(spark.read.parquet(f"{small_dir}/sensor_readings.parquet").limit(450).coalesce(1))
+    csv_text.write_feed_files(cells, str(tmp_path / "csv"))
+    files = csv_text.read_feed_files(spark, str(tmp_path / "csv")).groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [50, 100, 100, 100, 100]
+
+
 def test_csv_round_trip_is_exact(spark, small_dir):
     back = ingest.csv_round_trip(spark, small_dir)
     from telemask.functions.unit_model import flatten_readings
