@@ -131,6 +131,20 @@ def test_noise_queries_on_the_table(spark, data_root):
         assert abs(r.m) < 0.05 and r.x <= 1.0
 
 
+def test_partitioned_write_moves_raw_readings_not_hashes(spark, small_dir, monkeypatch, capsys):
+    from telemask.plans import privacy
+    write = privacy.write_overwrite
+
+    def explained(df, path, partition_by):
+        df.explain()
+        write(df, path, partition_by)
+
+    monkeypatch.setattr(privacy, "write_overwrite", explained)
+    privacy.partitioned_anonymized_write(spark, small_dir)
+    plan = capsys.readouterr().out
+    assert plan.index("sha2(") < plan.index("Exchange")  # later steps come first
+
+
 def test_partitioned_write_reads_back_by_day_and_type(spark, small_dir, tmp_path):
     from telemask.plans import privacy
     out = str(tmp_path / "by-day")
