@@ -48,3 +48,30 @@ def test_classes_equal_an_exact_search(spark, passage, size):
     found = dict(near_duplicates.near_duplicate_classes(docs).collect())
     joined = sum(found[a] == found[b] for a, b in links)
     assert joined >= 0.98 * len(links) and all(label[i] == label[found[i]] for i in range(len(texts)))
+
+
+def test_no_partner_is_left_out_in_a_large_band(spark, monkeypatch):
+    """Every pair is found where many texts share a passage, however few likely partners are tried and however small the cells are."""
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 1)
+    monkeypatch.setattr(near_duplicates, "CELL_SIZE", 10_000)
+    pick, common, texts = random.Random(5), text(77, 200), []
+    for group in range(150):  # texts of one group are at least 0.85 alike, others at most 0.75
+        own = text(7000 + group, 50).split()
+        texts += [f"{common} {edited(own, pick, 2)}" for _ in range(2)]
+    pick.shuffle(texts)
+    docs = documents(spark, texts)
+    label = classes(len(texts), exact_links(texts, near_duplicates.rarity(docs.select("text"))))
+    assert len(set(label)) == 150
+    assert dict(near_duplicates.near_duplicate_classes(docs).collect()) == dict(enumerate(label))
+
+
+@pytest.mark.parametrize("few_tasks", ["true", "false"])
+def test_components_of_chains_and_stars(spark, few_tasks):
+    links = [(i + 1, i) for i in range(100, 160)] + [(500, i) for i in range(400, 440)] + [(7, 3), (3, 7), (9, 7)]
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", few_tasks)
+    try:
+        found = dict(near_duplicates.components(spark.createDataFrame(links, "a long, b long")).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert found == {**{i: 100 for i in range(100, 161)}, **{i: 400 for i in (*range(400, 440), 500)}, 3: 3, 7: 3, 9: 3}
