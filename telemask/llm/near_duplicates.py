@@ -182,7 +182,10 @@ def verified(pairs: DataFrame, docs: DataFrame, factors: np.ndarray) -> DataFram
 
 
 def best_matches(rows: tuple[np.ndarray, ...], known: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each sorted (band, doc, samples) row from ``known`` on, its likeliest partner before it."""
+    """For each sorted (band, doc, samples) row from ``known`` on, its likeliest partner before it.
+
+    Texts that are alike but further apart are linked by ``links_between_classes``, which compares them all.
+    """
     band, doc, samples = rows
     at, best, partner = np.arange(max(known, 1), len(band)), np.full(len(band), SHARED_SAMPLES - 1), np.full(len(band), -1)
     for distance in range(1, NEIGHBOURS + 1):

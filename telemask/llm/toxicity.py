@@ -28,6 +28,8 @@ from telemask.sources.tables import read_table
 SAMPLE_ROWS = 20_000
 VOTERS = 256
 THRESHOLD = 0.3
+#: Examples that training works on at once, so that it needs little memory beside the votes.
+EXAMPLES_AT_ONCE = 1024
 #: Bytes of a word's beginning that can be a voter.
 STEMS = range(4, 10)
 
@@ -77,18 +79,29 @@ def inputs(votes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.hstack([votes > 0, dense, np.log1p(total), np.log1p(200 * total / np.maximum(n_words, 20)[:, None])]).astype(np.float32)
 
 
+def in_parts(*arrays: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same rows of all ``arrays``, ``EXAMPLES_AT_ONCE`` at a time."""
+    for start in range(0, len(arrays[0]), EXAMPLES_AT_ONCE):
+        yield tuple(x[start : start + EXAMPLES_AT_ONCE] for x in arrays)
+
+
 def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 8) -> np.ndarray:
     """Probability that each example is toxic, by expectation-maximization over
     all voters' accuracies, with correlated voters sharing their weight."""
-    said, chance = (votes > 0).astype(np.float32), np.where(labels > 0, 0.95, 0.05)
+    said, chance = votes > 0, np.where(labels > 0, 0.95, 0.05)
     for _ in range(rounds):
         prior = chance.mean().clip(1e-3, 1 - 1e-3)
-        on = ((chance @ said + 0.5) / (chance.sum() + 1)).clip(1e-4, 1 - 1e-4)
-        off = (((1 - chance) @ said + 0.5) / ((1 - chance).sum() + 1)).clip(1e-4, 1 - 1e-4)
-        rest = said - np.outer(chance, on).astype(np.float32) - np.outer(1 - chance, off).astype(np.float32)
-        spread = np.sqrt((rest**2).sum(0)) + 1e-6
-        weight = 1 / np.abs(rest.T @ rest / np.outer(spread, spread)).sum(0).clip(min=1)
-        odds = np.log(prior / (1 - prior)) + said @ (weight * np.log(on / off)) + (1 - said) @ (weight * np.log((1 - on) / (1 - off)))
+        spoke = sum(np.stack([c, 1 - c]) @ s.astype(np.float32) for c, s in in_parts(chance, said))
+        on = ((spoke[0] + 0.5) / (chance.sum() + 1)).clip(1e-4, 1 - 1e-4)
+        off = ((spoke[1] + 0.5) / ((1 - chance).sum() + 1)).clip(1e-4, 1 - 1e-4)
+        squares, products = 0, 0
+        for c, s in in_parts(chance, said):
+            rest = s.astype(np.float32) - np.outer(c, on).astype(np.float32) - np.outer(1 - c, off).astype(np.float32)
+            squares, products = squares + (rest**2).sum(0), products + rest.T @ rest
+        spread = np.sqrt(squares) + 1e-6
+        weight = 1 / np.abs(products / np.outer(spread, spread)).sum(0).clip(min=1)
+        speaks, silent = weight * np.log(on / off), weight * np.log((1 - on) / (1 - off))
+        odds = np.log(prior / (1 - prior)) + np.concatenate([s @ speaks + (1 - s.astype(np.float32)) @ silent for s, in in_parts(said)])
         right = (chance @ labels + 1) / (chance.sum() + 2), (1 - chance) @ labels / (1 - chance).sum().clip(1)
         right = [min(max(x, 0.01), 0.99) for x in right]
         odds += np.where(labels > 0, np.log(right[0] / right[1]), np.log((1 - right[0]) / (1 - right[1])))
@@ -96,15 +109,19 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 8) -> np.nd
     return chance
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 2.0, steps: int = 12) -> np.ndarray:
-    """Logistic regression on soft labels by Newton's method; the last weight is the constant."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)]).astype(np.float64)
-    w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
+def fit_linear(parts: list[tuple[np.ndarray, np.ndarray]], ridge: float = 2.0, steps: int = 12) -> np.ndarray:
+    """Logistic regression on soft labels by Newton's method, from parts of the examples (inputs, labels); the last weight is the constant."""
+    w = np.zeros(parts[0][0].shape[1] + 1)
+    penalty = np.full(len(w), ridge)
     penalty[-1] = 1e-3
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-(x @ w).clip(-30, 30)))
-        slope = x.T @ (p - y) + penalty * w
-        w -= np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty), slope)
+        slope, curve = penalty * w, np.diag(penalty)
+        for x, y in parts:
+            x = np.hstack([x, np.ones((len(x), 1))])
+            p = 1 / (1 + np.exp(-(x @ w).clip(-30, 30)))
+            slope += x.T @ (p - y)
+            curve += (x * (p * (1 - p) + 1e-6)[:, None]).T @ x
+        w -= np.linalg.solve(curve, slope)
     return w
 
 
@@ -149,11 +166,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, vo
                 ["toxic", "n_words", "votes"])
 
     rows = examples.mapInArrow(ballots, "toxic int, n_words long, votes binary").toArrow()
-    votes = np.frombuffer(b"".join(rows["votes"].to_pylist()), np.uint8).reshape(-1, len(names)).astype(np.int64)
+    votes = np.frombuffer(b"".join(rows["votes"].to_pylist()), np.uint8).reshape(-1, len(names))
     given = (rows["toxic"].to_numpy() > 0).astype(float)
     order = np.lexsort([*votes.T[:8], rows["n_words"].to_numpy(), given])  # the same model whatever the order of tasks
     votes, given, n_words = votes[order], given[order], rows["n_words"].to_numpy()[order]
-    return Classifier(names, fit_linear(inputs(votes, n_words), label_model(votes, given)))
+    chance = label_model(votes, given)
+    return Classifier(names, fit_linear([(inputs(v.astype(np.int64), n), c) for v, n, c in in_parts(votes, n_words, chance)]))
 
 
 def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -164,6 +165,21 @@ def test_toxicity_generalizes_to_unseen_texts(spark):
     assert set(dict(toxicity.score_toxicity(docs, toxicity.train(docs, labels.limit(0))).collect()).values()) == {0.0}
 
 
+def test_toxicity_training_needs_little_memory_for_many_examples(spark):
+    # Invented words: examples of both kinds have their own.
+    docs = spark.range(12_000).selectExpr("id AS doc_id", """array_join(transform(sequence(1, 12), i ->
+        concat(if(id % 4 = 0, 'grum', 'plain'), char(97 + abs(hash(id, i)) % 26), char(97 + abs(hash(i, id)) % 26))), ' ') AS text""")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    tracemalloc.start()
+    try:
+        model = toxicity.train(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    inputs = 12_000 * len(model.weights) * np.dtype(np.float32).itemsize
+    assert len(model.voters) == toxicity.VOTERS and peak < 2.5 * inputs
+
+
 def test_personal_data_is_found_where_the_rules_miss_it(spark):
     card, other = "4111111111111111", "5500005555555559"  # well-known test numbers
     texts = [f"{card} ok. later {card} {other} end"] * 3 + [f"pay {card} or {other}, mail x.y@example.org, +1 (555) 010-9999, 10.0.0.7"] * 60 + [None, "", "no data 12"]
